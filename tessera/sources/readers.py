@@ -67,13 +67,15 @@ def read_signals(
     kind: SignalKind | str,
     metadata: bool = True,
     where: Column | str | None = None,
+    position: bool = False,
 ) -> DataFrame:
     """One kind's records in long form: ``kind, customer_id, product_id, signal_id,
     signal_value`` and, with ``metadata``, ``doc_id, record_key, quantity, window_type, ts``.
 
     ``where`` is applied right at the read in terms of the stored field names, so a columnar
     source skips unselected row groups and a document-store connector can push it to the
-    store.
+    store. ``position`` adds ``source_file`` and ``source_row``, where each record sits in
+    the stored files (file sources only), which is its arrival order.
     """
     tables = SourceSet.coerce(tables)
     kind = KIND_BY_NAME[kind] if isinstance(kind, str) else kind
@@ -95,6 +97,8 @@ def read_signals(
             + columns[1:]
             + [F.col("quantity"), window.alias("window_type"), F.col("timestamp").alias("ts")]
         )
+    if position:
+        columns += [F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.row_index").alias("source_row")]
     return df.select(*columns)
 
 
