@@ -1,0 +1,118 @@
+"""A Parquet table kept current by key: upserts from streaming micro-batches and merges.
+
+Rows are hash-bucketed on their key (``_bucket`` partition folders). An upsert rewrites only
+the buckets its rows fall in: the bucket's old rows minus the updated keys, plus the updated
+rows. The new bucket contents are first written in full to a staging folder named after the
+batch, and only then swapped in with a dynamic partition overwrite. A batch that is retried
+after a failure finds its complete staging folder and applies it again, so every batch lands
+exactly once and a failure never leaves a bucket half merged.
+
+Rows are never deleted by key; tables that need to hide rows keep them and filter on read.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET_COLUMN = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+class KeyedTable:
+    """A Parquet table at ``path`` whose rows are unique on ``keys``.
+
+    ``bucket_keys`` (default ``keys``) decide the bucket; choosing a prefix of the key keeps
+    related rows together, e.g. all cells of one pair.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        bucket_keys: list[str] | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.bucket_keys = list(bucket_keys or keys)
+        self.buckets = buckets
+        self._made: set[str] = set()
+
+    @property
+    def staging_root(self) -> str:
+        return f"{self.path}.staging"
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.path)
+
+    def read(self, with_bucket: bool = False) -> DataFrame:
+        df = self.spark.read.parquet(self.path)
+        return df if with_bucket else df.drop(BUCKET_COLUMN)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET_COLUMN, bucket_of(self.bucket_keys, self.buckets))
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Rows of the given buckets only; the bucket filter prunes partition folders."""
+        return self.read(with_bucket=True).where(F.col(BUCKET_COLUMN).isin(buckets))
+
+    def upsert(self, rows: DataFrame, batch_id: int | str, combine=None) -> None:
+        """Insert ``rows``, replacing stored rows with the same key.
+
+        ``combine(old, new)`` may merge a stored row with its update instead of replacing it;
+        it receives both as DataFrames of the same columns joined on the keys and returns the
+        merged rows.
+        """
+        staging = f"{self.staging_root}/batch={batch_id}"
+        if not is_complete(self.spark, staging):
+            self._stage(rows, staging, combine)
+        staged = self.spark.read.parquet(staging)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(self.path)
+        )
+        if staging in self._made:
+            fs, p = _fs(self.spark, staging)
+            fs.delete(p, True)
+            self._made.discard(staging)
+
+    def _stage(self, rows: DataFrame, staging: str, combine) -> None:
+        updates = self.with_bucket(rows)
+        if not self.exists():
+            merged = updates
+        else:
+            # Distinct bucket numbers, at most ``self.buckets`` of them.
+            touched = [r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect()]
+            old = self.read_buckets(touched).select(*updates.columns)
+            if combine is None:
+                kept = old.join(updates.select(*self.keys), self.keys, "left_anti")
+                merged = kept.unionByName(updates)
+            else:
+                merged = combine(old, updates)
+        self._made.add(staging)
+        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
