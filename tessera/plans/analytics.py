@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_number
 from tessera.operators.cells import PAIR_KEYS, distinct_documents, resolve_cells
+from tessera.operators.sketches import approx_distinct
 from tessera.plans.matrix import signal_records
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import (
@@ -25,9 +26,6 @@ from tessera.sources.readers import (
 )
 from tessera.sources.schemas import FEATURE, INFERENCE, LABEL, PURCHASE_LABEL_ID
 
-# Relative standard deviation asked of HyperLogLog++ (1% keeps every estimate well inside 5%).
-APPROX_RSD = 0.01
-
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
@@ -50,9 +48,7 @@ def _cells(spark, tables, kinds, ids_by_kind=None):
 def approx_distinct_customers_per_product(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Estimated distinct customers with feature records, per product number."""
     records = signal_records(spark, tables, [FEATURE])
-    return records.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", APPROX_RSD).cast("double").alias("customers")
-    )
+    return approx_distinct(records, ["product_id"], ["customer_id"], "customers")
 
 
 def approx_feature_quantiles(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
@@ -201,10 +197,7 @@ def approx_daily_active_pairs(spark: SparkSession, tables: SourceSet | str) -> D
     records = read_all_signals(spark, tables).where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("ts").isNotNull()
     )
-    pair = F.xxhash64("customer_id", "product_id")
-    return records.groupBy("kind", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct(pair, APPROX_RSD).cast("double").alias("pairs")
-    )
+    return approx_distinct(records.withColumn("day", F.to_date("ts")), ["kind", "day"], ["customer_id", "product_id"], "pairs")
 
 
 def product_pair_coverage(spark: SparkSession, tables: SourceSet | str) -> DataFrame:

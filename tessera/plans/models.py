@@ -21,7 +21,7 @@ from tessera.operators.models import (
 from tessera.plans.matrix import build_training_matrix, signal_records
 from tessera.session import work_dir
 from tessera.sources.catalog import SourceSet
-from tessera.sources.readers import read_customers, read_products
+from tessera.sources.readers import numbered_entities, read_customers, read_products
 from tessera.sources.schemas import FEATURE
 
 
@@ -54,10 +54,12 @@ def score_unlabelled_pairs(spark: SparkSession, tables: SourceSet | str) -> Data
 
 def als_product_recommendations(spark: SparkSession, tables: SourceSet | str, count: int = 10) -> DataFrame:
     """Ten products per customer that the customer has no signal for, from implicit ALS over
-    the customer-product signal matrix. Orphan signals still inform the factors; only known
-    customers and products are reported."""
+    the customer-product signal matrix of known customers and products."""
     tables = SourceSet.coerce(tables)
     ratings = implicit_ratings(resolve_cells(signal_records(spark, tables)))
+    customers = numbered_entities(read_customers(spark, tables), "customer").select(F.col("customer_number").alias("customer_id"))
+    products = numbered_entities(read_products(spark, tables), "product").select(F.col("product_number").alias("product_id"))
+    ratings = ratings.join(customers, "customer_id", "left_semi").join(products, "product_id", "left_semi")
     recommendations = recommend_unseen(ratings, count=count)
     out = attach_entities(recommendations, read_customers(spark, tables), read_products(spark, tables))
     return out.select("customer_id", "product_id", "product_name", F.col("rank").cast("int"), "score")

@@ -24,7 +24,6 @@ CSV_NULL = "\\N"
 _CSV_OPTIONS = {
     "header": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -54,7 +53,7 @@ def write_parquet(
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as CSV files with a header row and ``\\N`` for null."""
-    writer = df.write.mode(mode).options(**_CSV_OPTIONS, quoteAll="false", escapeQuotes="true")
+    writer = df.write.mode(mode).options(**_CSV_OPTIONS, emptyValue='""', escapeQuotes="true")
     writer.csv(path)
     return path
 
