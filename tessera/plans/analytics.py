@@ -97,7 +97,10 @@ def feature_label_correlation(spark: SparkSession, tables: SourceSet | str) -> D
     joined = features.join(_label_cells(spark, tables), PAIR_KEYS)
     x, y = F.col("signal_value").cast("double"), F.col("label").cast("double")
     stats = joined.groupBy(F.col("signal_id").alias("feature_id")).agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr(x, y).alias("_corr"),
+        F.count(F.lit(1)).alias("pairs"),
+        # Pearson correlation from the same online moments as corr(), which raises on a
+        # constant side under ANSI arithmetic; try_divide yields null there instead.
+        F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)).alias("_corr"),
         F.min(x).alias("_xmin"), F.max(x).alias("_xmax"), F.min(y).alias("_ymin"), F.max(y).alias("_ymax"),
     )
     varies = (F.col("pairs") >= 2) & (F.col("_xmin") < F.col("_xmax")) & (F.col("_ymin") < F.col("_ymax"))
