@@ -2,8 +2,8 @@
 
 Run from the command line::
 
-    spark-submit -m tessera.plans.job --tables /data/retail --output /data/matrix
-    spark-submit -m tessera.plans.job --settings job.json
+    python -m tessera.plans.job --tables /data/retail --output /data/matrix
+    python -m tessera.plans.job --settings job.json
 
 A settings file is JSON: ``{"tables": "<folder>", "output": "<folder>", "pick": "earliest"}``,
 or per-collection sources under ``"sources"`` (``{"features": {"format": "mongodb",

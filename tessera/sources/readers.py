@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.keys import entity_number, key_after_slash
 from tessera.sources.catalog import SourceSet
@@ -28,6 +29,19 @@ from tessera.sources.schemas import (
 ENTITY_ROLES = ("customer", "product")
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Keep only the declared fields of an existing DataFrame, cast to their declared types.
+
+    A declared field the DataFrame lacks is an error; fields it has beyond the declaration
+    are dropped. Casts are ``try_cast``, so a value that does not fit becomes null instead of
+    failing the job.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing declared fields: {missing}")
+    return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_entities(spark: SparkSession, tables: SourceSet | str, role: str, metadata: bool = False) -> DataFrame:
     """Customers or products as ``<role>_id, <role>_name``, copied exactly as stored.
 
