@@ -1,0 +1,51 @@
+"""Keyed tables: upserts replace by key, a retried batch lands once, and a merge function can
+combine stored and new rows."""
+
+import os
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tessera.sinks.keyed import KeyedTable, is_complete
+
+
+def rows(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_upsert_replaces_by_key_and_retries_are_idempotent(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    table = KeyedTable(spark, path, ["k"], buckets=4)
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string"), "1")
+    table.upsert(spark.createDataFrame([(2, "B"), (4, "d")], "k int, v string"), "2")
+    expected = [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+    assert sorted((r.k, r.v) for r in table.read().collect()) == expected
+    # The same batch applied again, as after a failure, changes nothing.
+    table.upsert(spark.createDataFrame([(2, "B"), (4, "d")], "k int, v string"), "2")
+    assert sorted((r.k, r.v) for r in table.read().collect()) == expected
+
+
+def test_staged_batch_is_reused_after_a_stop(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    table = KeyedTable(spark, path, ["k"], buckets=4)
+    table.upsert(spark.createDataFrame([(1, 10)], "k int, v int"), "1")
+    # A batch staged completely before a stop: a new writer finds it and applies it as staged.
+    updates = table.with_bucket(spark.createDataFrame([(1, 11), (5, 50)], "k int, v int"))
+    staging = f"{table.staging_root}/batch=2"
+    updates.write.partitionBy("_bucket").parquet(staging)
+    assert is_complete(spark, staging)
+    fresh = KeyedTable(spark, path, ["k"], buckets=4)
+    fresh.upsert(spark.createDataFrame([(9, 99)], "k int, v int"), "2")
+    assert sorted((r.k, r.v) for r in fresh.read().collect()) == [(1, 11), (5, 50)]
+
+
+def test_combine_merges_stored_and_new_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    table = KeyedTable(spark, path, ["k"], buckets=2)
+
+    def keep_max(old, new):
+        return table.with_bucket(old.unionByName(new).groupBy("k").agg(F.max("v").alias("v")))
+
+    table.upsert(spark.createDataFrame([(1, 5), (2, 7)], "k int, v int"), "1", combine=keep_max)
+    table.upsert(spark.createDataFrame([(1, 3), (2, 9)], "k int, v int"), "2", combine=keep_max)
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, 5), (2, 9)]
