@@ -107,26 +107,47 @@ def distinct_documents(signals: DataFrame) -> DataFrame:
     return signals.dropDuplicates(["kind", "doc_id"])
 
 
-def cell_history(signals: DataFrame) -> DataFrame:
+def cell_history(signals: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each distinct document of a cell in time order with its predecessor's value.
 
     ``seq`` numbers documents from 1 by timestamp (nulls last), value (nulls last), then
     ``doc_id``; ``changed`` marks a value that differs from the previous one, two nulls being
     equal.
+
+    A cell's documents are not gathered into one task. Rows are range-partitioned on the cell
+    and its order, so a cell with very many documents spans several partitions; numbering
+    and predecessors are computed per (partition, cell), and the carry-over between the
+    partitions of one cell comes from a summary with one row per (partition, cell): a cell
+    has at most one summary row per partition, however many documents it holds.
     """
     docs = distinct_documents(complete_cells(signals))
-    order = Window.partitionBy(*CELL_KEYS).orderBy(
-        F.col("ts").asc_nulls_last(), F.col("signal_value").asc_nulls_last(), F.col("doc_id").asc()
+    order = [F.col("ts").asc_nulls_last(), F.col("signal_value").asc_nulls_last(), F.col("doc_id").asc()]
+    ranged = (
+        docs.repartitionByRange(*([partitions] if partitions else []), *[F.col(k).asc() for k in CELL_KEYS], *order)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *CELL_KEYS).orderBy(*order)
+    numbered = ranged.withColumns(
+        {"_local_seq": F.row_number().over(local), "_local_prev": F.lag("signal_value").over(local)}
+    )
+    pieces = numbered.groupBy("_part", *CELL_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max_by("signal_value", "_local_seq").alias("_last")
+    )
+    before = Window.partitionBy(*CELL_KEYS).orderBy("_part")
+    carried = pieces.select(
+        "_part", *CELL_KEYS,
+        F.coalesce(F.sum("_rows").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(before).alias("_carried_prev"),
     )
-    seq = F.row_number().over(order)
-    previous = F.lag("signal_value").over(order)
-    return docs.select(
+    joined = numbered.join(carried, ["_part", *CELL_KEYS])
+    first_here = F.col("_local_seq") == 1
+    return joined.select(
         *CELL_KEYS,
         "doc_id",
         "ts",
         "signal_value",
-        seq.cast("int").alias("seq"),
-        previous.alias("previous_value"),
+        (F.col("_local_seq") + F.col("_offset")).cast("int").alias("seq"),
+        F.when(first_here, F.col("_carried_prev")).otherwise(F.col("_local_prev")).alias("previous_value"),
     ).withColumn(
         "changed", (F.col("seq") > 1) & ~F.col("signal_value").eqNullSafe(F.col("previous_value"))
     )

@@ -96,3 +96,24 @@ def test_same_time_rivals_take_the_smaller_value(spark):
     assert (r.feature_110, r.feature_111, r.feature_112) == (4, 3, 6)
     latest = build_training_matrix(spark, folder, pick="latest").first()
     assert (latest.feature_110, latest.feature_111, latest.feature_112) == (9, 3, 6)
+
+
+def test_history_of_a_cell_spread_over_many_partitions(spark):
+    # One cell with many documents, including null values and timestamps, spread over many
+    # range partitions, numbered exactly as a single ordered pass would.
+    from tessera.operators.cells import cell_history
+
+    rows = [("feature", f"d{i:04d}", 1, 10, 110, (i * 7) % 5 if i % 11 else None,
+             None if i % 13 == 0 else f"2024-01-{1 + i % 28:02d} 00:00:00") for i in range(400)]
+    rows += [("label", "x1", 2, 10, 310, 1, "2024-01-01 00:00:00"), ("label", "x2", 2, 10, 310, 1, "2024-01-02 00:00:00")]
+    df = spark.createDataFrame(rows, "kind string, doc_id string, customer_id int, product_id int, signal_id int, "
+                                     "signal_value int, ts string").withColumn("ts", __import__("pyspark.sql.functions", fromlist=["col"]).col("ts").cast("timestamp"))
+    got = {r.doc_id: (r.seq, r.previous_value, r.changed) for r in cell_history(df, partitions=16).collect()}
+    cell = sorted((r for r in rows if r[0] == "feature"),
+                  key=lambda r: (r[6] is None, r[6] or "", r[5] is None, r[5] if r[5] is not None else 0, r[1]))
+    previous = None
+    for seq, r in enumerate(cell, start=1):
+        expected_prev = previous if seq > 1 else None
+        assert got[r[1]] == (seq, expected_prev, seq > 1 and r[5] != expected_prev), r
+        previous = r[5]
+    assert got["x1"] == (1, None, False) and got["x2"] == (2, 1, False)
