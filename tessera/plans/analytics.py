@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_number
+from tessera.functions.times import utc_day
 from tessera.operators.cells import PAIR_KEYS, distinct_documents, resolve_cells
 from tessera.operators.sketches import approx_distinct
 from tessera.plans.matrix import signal_records
@@ -174,7 +175,7 @@ def daily_inference_scores(spark: SparkSession, tables: SourceSet | str) -> Data
         read_signals(spark, tables, INFERENCE).where(F.col("signal_id").isNotNull() & F.col("ts").isNotNull())
     )
     value = F.col("signal_value").cast("double")
-    return docs.groupBy(F.col("signal_id").alias("inference_id"), F.to_date("ts").alias("day")).agg(
+    return docs.groupBy(F.col("signal_id").alias("inference_id"), utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_if(F.col("signal_value").isNull()).alias("null_values"),
         F.avg(value).alias("mean"),
@@ -189,7 +190,7 @@ def daily_label_rate(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
             (F.col("signal_id") == PURCHASE_LABEL_ID) & F.col("ts").isNotNull() & F.col("signal_value").isin(0, 1)
         )
     )
-    return docs.groupBy(F.to_date("ts").alias("day")).agg(
+    return docs.groupBy(utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_if(F.col("signal_value") == 1).alias("positives"),
     ).withColumn("rate", F.col("positives") / F.col("documents"))
@@ -200,7 +201,7 @@ def approx_daily_active_pairs(spark: SparkSession, tables: SourceSet | str) -> D
     records = read_all_signals(spark, tables).where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("ts").isNotNull()
     )
-    return approx_distinct(records.withColumn("day", F.to_date("ts")), ["kind", "day"], ["customer_id", "product_id"], "pairs")
+    return approx_distinct(records.withColumn("day", utc_day("ts")), ["kind", "day"], ["customer_id", "product_id"], "pairs")
 
 
 def product_pair_coverage(spark: SparkSession, tables: SourceSet | str) -> DataFrame:

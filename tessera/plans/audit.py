@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.times import utc_day
 from tessera.operators.cells import distinct_documents
 from tessera.operators.entities import attach_entities, flag_known
 from tessera.operators.quality import entity_problems, orphan_documents, validate_signal_rows
@@ -119,7 +120,7 @@ def daily_signal_volume(spark: SparkSession, tables: SourceSet | str) -> DataFra
         read_all_signals(spark, tables).where(F.col("ts").isNotNull()).select(
             "kind", "doc_id", "customer_id", "product_id", "signal_id", "ts"
         )
-    ).withColumn("day", F.to_date("ts"))
+    ).withColumn("day", utc_day("ts"))
     return docs.groupBy("kind", "day").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_distinct("customer_id", "product_id").alias("pairs"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import utc_instant
 from tessera.session import work_dir
 from tessera.sinks.files import PARQUET_CODECS, write_parquet
 from tessera.sources.catalog import SourceSet
@@ -50,8 +51,8 @@ def scan_filtered_signals(spark: SparkSession, tables: SourceSet | str) -> DataF
     observed in April 2026 (UTC). The condition reaches the scan as pushed filters."""
     condition = (
         F.col(FEATURE.id_field).isin(list(FILTERED_FEATURE_IDS))
-        & (F.col("timestamp") >= F.lit(FILTER_START).cast("timestamp"))
-        & (F.col("timestamp") < F.lit(FILTER_END).cast("timestamp"))
+        & (F.col("timestamp") >= utc_instant(FILTER_START))
+        & (F.col("timestamp") < utc_instant(FILTER_END))
     )
     df = read_signals(spark, tables, FEATURE, where=condition)
     return df.select(

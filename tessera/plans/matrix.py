@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.predicates import any_not_null
+from tessera.functions.times import utc_instant
 from tessera.operators.cells import resolve_cells
 from tessera.operators.entities import attach_entities
 from tessera.operators.joins import join_pairs, pair_grid
@@ -42,7 +43,8 @@ def signal_records(
     as_of=None,
 ) -> DataFrame:
     """Long-form records of complete cells, optionally limited to some ids per kind and to
-    timestamps at or before ``as_of``. Filters are on stored fields so they reach the scan."""
+    timestamps at or before ``as_of`` (a UTC time text). Filters are on stored fields so they
+    reach the scan."""
     frames = []
     for kind in kinds:
         cond = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col(kind.id_field).isNotNull()
@@ -52,7 +54,7 @@ def signal_records(
                 continue
             cond = cond & F.col(kind.id_field).isin(ids)
         if as_of is not None:
-            cond = cond & F.col("timestamp").isNotNull() & (F.col("timestamp") <= F.lit(as_of).cast("timestamp"))
+            cond = cond & F.col("timestamp").isNotNull() & (F.col("timestamp") <= utc_instant(as_of))
         frames.append(read_signals(spark, tables, kind, metadata=True, where=cond).select(*SIGNAL_COLUMNS))
     if not frames:
         schema = "kind string, customer_id int, product_id int, signal_id int, signal_value int, ts timestamp"

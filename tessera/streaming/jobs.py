@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.picks import earliest_key, latest_key, unpack_ts, unpack_value
 from tessera.functions.predicates import any_not_null
+from tessera.functions.times import utc_day
 from tessera.operators.cells import CELL_KEYS
 from tessera.operators.entities import flag_known
 from tessera.operators.pivot import listed_columns, pivot_cells
@@ -206,7 +207,7 @@ def count_daily_documents(spark: SparkSession, tables: SourceSet | str, paths: S
     counts = KeyedTable(spark, paths.table("daily_counts"), ["kind", "day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(F.col("ts").isNotNull()).select("kind", "doc_id", F.to_date("ts").alias("day")).dropDuplicates(["kind", "doc_id"])
+        docs = batch.where(F.col("ts").isNotNull()).select("kind", "doc_id", utc_day("ts").alias("day")).dropDuplicates(["kind", "doc_id"])
         documents.upsert(docs, f"docs-{batch_id}")
         days = documents.with_bucket(docs.select("kind", "day").distinct())
         # Distinct bucket numbers, at most one per bucket of the table.
@@ -239,7 +240,7 @@ def watermarked_daily_counts(
         .dropDuplicatesWithinWatermark(["kind", "doc_id"])
         .groupBy("kind", F.window("ts", "1 day"))
         .agg(F.count(F.lit(1)).alias("documents"))
-        .select("kind", F.to_date("window.start").alias("day"), "documents")
+        .select("kind", utc_day("window.start").alias("day"), "documents")
     )
     query = (
         counted.writeStream.outputMode("append")

@@ -117,3 +117,21 @@ def test_history_of_a_cell_spread_over_many_partitions(spark):
         assert got[r[1]] == (seq, expected_prev, seq > 1 and r[5] != expected_prev), r
         previous = r[5]
     assert got["x1"] == (1, None, False) and got["x2"] == (2, 1, False)
+
+
+def test_days_and_cutoffs_do_not_follow_the_session_time_zone(spark):
+    from tessera.plans import analytics, io
+    from tessera.plans.training import training_matrix_as_of
+    from conftest import tables
+
+    folder = tables("sf0.01")
+    before = sorted(map(tuple, analytics.daily_label_rate(spark, folder).collect()))
+    filtered = io.scan_filtered_signals(spark, folder).count()
+    as_of = training_matrix_as_of(spark, folder).count()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(map(tuple, analytics.daily_label_rate(spark, folder).collect())) == before
+        assert io.scan_filtered_signals(spark, folder).count() == filtered
+        assert training_matrix_as_of(spark, folder).count() == as_of
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
