@@ -27,7 +27,7 @@ from tessera.operators.cells import CELL_KEYS
 from tessera.operators.entities import flag_known
 from tessera.operators.pivot import listed_columns, pivot_cells
 from tessera.operators.quality import failed_check
-from tessera.sinks.keyed import BUCKET_COLUMN, KeyedTable
+from tessera.sinks.keyed import BUCKET_COLUMN, DEFAULT_BUCKETS, KeyedTable
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import numbered_entities, read_customers, read_products
 from tessera.sources.schemas import IDENTITY_COLUMNS, INFERENCE, KINDS, LABEL, PURCHASE_LABEL_ID
@@ -38,9 +38,12 @@ PAIR_NUMBERS = ["customer_number", "product_number"]
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint and its output tables."""
+    """Where a streaming job keeps its checkpoint and its output tables, and how many hash
+    buckets its keyed tables use. A micro-batch rewrites only the buckets it touches, so
+    large tables want more buckets (thousands) than the default."""
 
     root: str
+    buckets: int = DEFAULT_BUCKETS
 
     @property
     def checkpoint(self) -> str:
@@ -72,8 +75,8 @@ def ingest_signals(spark: SparkSession, tables: SourceSet | str, paths: StreamPa
     """
     tables = SourceSet.coerce(tables)
     customers, products = read_customers(spark, tables), read_products(spark, tables)
-    clean = KeyedTable(spark, paths.table("clean"), ["kind", "doc_id"])
-    quarantine = KeyedTable(spark, paths.table("quarantine"), ["kind", "doc_id"])
+    clean = KeyedTable(spark, paths.table("clean"), ["kind", "doc_id"], buckets=paths.buckets)
+    quarantine = KeyedTable(spark, paths.table("quarantine"), ["kind", "doc_id"], buckets=paths.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.dropDuplicates(["kind", "doc_id"])
@@ -101,7 +104,9 @@ def _latest_cells(df: DataFrame) -> DataFrame:
 def upsert_cells(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> None:
     """Keep ``cells`` holding each cell's latest value as observations stream in. A late
     record replaces the stored value only when it is later by the latest-pick order."""
-    cells = KeyedTable(spark, paths.table("cells"), CELL_KEYS, bucket_keys=["customer_id", "product_id"])
+    cells = KeyedTable(
+        spark, paths.table("cells"), CELL_KEYS, bucket_keys=["customer_id", "product_id"], buckets=paths.buckets
+    )
 
     def combine(old: DataFrame, new: DataFrame) -> DataFrame:
         both = old.unionByName(new).withColumnRenamed("last_ts", "ts")
@@ -126,10 +131,11 @@ class MatrixTables:
         self.spark = spark
         self.cells = KeyedTable(
             spark, paths.table("matrix_cells"), ["kind", "customer_id", "product_id", "signal_id"],
-            bucket_keys=["customer_id", "product_id"],
+            bucket_keys=["customer_id", "product_id"], buckets=paths.buckets,
         )
         self.rows = KeyedTable(
-            spark, paths.table("matrix"), [*PAIR_NUMBERS, "customer_id", "product_id"], bucket_keys=PAIR_NUMBERS
+            spark, paths.table("matrix"), [*PAIR_NUMBERS, "customer_id", "product_id"], bucket_keys=PAIR_NUMBERS,
+            buckets=paths.buckets,
         )
         self.customers = numbered_entities(customers, "customer")
         self.products = numbered_entities(products, "product")
@@ -203,8 +209,10 @@ def count_daily_documents(spark: SparkSession, tables: SourceSet | str, paths: S
     document share their timestamp, so they meet in one bucket, and each touched day is
     recounted from its bucket, which makes a retried batch give the same counts.
     """
-    documents = KeyedTable(spark, paths.table("daily_documents"), ["kind", "doc_id"], bucket_keys=["kind", "day"])
-    counts = KeyedTable(spark, paths.table("daily_counts"), ["kind", "day"])
+    documents = KeyedTable(
+        spark, paths.table("daily_documents"), ["kind", "doc_id"], bucket_keys=["kind", "day"], buckets=paths.buckets
+    )
+    counts = KeyedTable(spark, paths.table("daily_counts"), ["kind", "day"], buckets=paths.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.where(F.col("ts").isNotNull()).select("kind", "doc_id", utc_day("ts").alias("day")).dropDuplicates(["kind", "doc_id"])

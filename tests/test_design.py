@@ -6,6 +6,7 @@ from tables import write_tables
 from tessera.plans import design
 from tessera.plans.matrix import build_training_matrix
 
+# Made-up customers, products, signals and fetch requests for the test.
 CUSTOMERS = [("1", "Ann"), ("2", None), ("3", "Cyrus the Great"), ("04", "ann")]
 PRODUCTS = [("10", "Red Mug"), ("11", "Ink"), ("12", None)]
 SIGNALS = [("feature", c, p, 110, c * 10 + p, "2024-01-01") for c in (1, 2, 3, 4) for p in (10, 11, 12)]

@@ -8,6 +8,7 @@ import pytest
 
 from tessera.sources.dumps import read_signal_dump
 
+# Made-up label documents for the test.
 DOCS = [
     {"customer_id": 1, "product_id": 10, "_id": {"$oid": "a1"}, "record_key": "k", "label_id": 310,
      "quantity": "", "label_value": 1, "timestamp": {"$date": "2024-04-20T12:00:00.123Z"}},
@@ -37,5 +38,6 @@ def test_array_and_lines_layouts_agree(spark):
 
 
 def test_malformed_documents_fail(spark):
+    # A deliberately truncated document, made up for the test.
     with pytest.raises(Exception):
         read_signal_dump(spark, _write('[{"customer_id": 1, "_id": {"$oid": "x"},'), "label").collect()

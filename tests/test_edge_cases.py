@@ -6,6 +6,7 @@ from tables import write_tables
 from tessera.plans.matrix import build_discovered_matrix, build_matrix_with_empty_pairs, build_training_matrix
 from tessera.sources.readers import read_customers, read_products
 
+# Made-up customers, products and signals for the test.
 CUSTOMERS = [("1", "Ann"), ("2", None), ("3", "Cy"), ("abc", "Dee")]
 PRODUCTS = [("10", "Pen"), ("11", "Ink")]
 SIGNALS = [
