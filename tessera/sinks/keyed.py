@@ -115,4 +115,6 @@ class KeyedTable:
             else:
                 merged = combine(old, updates)
         self._made.add(staging)
-        merged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+        # One task per bucket writes one file per bucket folder; keys are unique, so buckets
+        # are even and no bucket is larger than its share of the table.
+        merged.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,24 +161,28 @@ class MatrixTables:
         wanted = records.where(
             F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("signal_id").isNotNull() & listed
         )
-        changed = self._earliest(wanted)
+        # The batch's cell changes are read several times below; keep them once.
+        changed = self._earliest(wanted).persist(StorageLevel.MEMORY_AND_DISK)
         cells = self.cells
 
         def combine(old: DataFrame, new: DataFrame) -> DataFrame:
             return cells.with_bucket(self._earliest(old.unionByName(new)))
 
-        cells.upsert(changed, f"cells-{batch_id}", combine=combine)
-        touched = cells.with_bucket(changed.select("customer_id", "product_id").distinct())
-        # Distinct bucket numbers, at most one per bucket of the table.
-        buckets = [r[0] for r in touched.select(BUCKET_COLUMN).distinct().collect()]
-        pair_cells = cells.read_buckets(buckets).drop(BUCKET_COLUMN).join(
-            touched.drop(BUCKET_COLUMN), ["customer_id", "product_id"], "left_semi"
-        )
-        wide = pivot_cells(pair_cells, self.columns)
-        numbered = wide.withColumnsRenamed({"customer_id": "customer_number", "product_id": "product_number"})
-        rows = numbered.join(self.customers, "customer_number").join(self.products, "product_number")
-        names = [name for _, _, name in self.columns]
-        self.rows.upsert(rows.select(*PAIR_NUMBERS, *IDENTITY_COLUMNS, *names), f"rows-{batch_id}")
+        try:
+            cells.upsert(changed, f"cells-{batch_id}", combine=combine)
+            touched = cells.with_bucket(changed.select("customer_id", "product_id").distinct())
+            # Distinct bucket numbers, at most one per bucket of the table.
+            buckets = [r[0] for r in touched.select(BUCKET_COLUMN).distinct().collect()]
+            pair_cells = cells.read_buckets(buckets).drop(BUCKET_COLUMN).join(
+                touched.drop(BUCKET_COLUMN), ["customer_id", "product_id"], "left_semi"
+            )
+            wide = pivot_cells(pair_cells, self.columns)
+            numbered = wide.withColumnsRenamed({"customer_id": "customer_number", "product_id": "product_number"})
+            rows = numbered.join(self.customers, "customer_number").join(self.products, "product_number")
+            names = [name for _, _, name in self.columns]
+            self.rows.upsert(rows.select(*PAIR_NUMBERS, *IDENTITY_COLUMNS, *names), f"rows-{batch_id}")
+        finally:
+            changed.unpersist()
 
     def read(self) -> DataFrame:
         """The matrix: stored pair rows with at least one non-null value."""
