@@ -48,6 +48,57 @@ class Source:
     def with_options(self, **options: str) -> "Source":
         return replace(self, options={**dict(self.options), **options})
 
+    @classmethod
+    def document_store(
+        cls,
+        uri: str,
+        database: str,
+        collection: str,
+        pipeline: str | None = None,
+        format: str = "mongodb",
+        **options: str,
+    ) -> "Source":
+        """A collection read through the MongoDB Spark connector (its jar must be on the
+        classpath). ``pipeline`` is an aggregation pipeline the store runs before sending
+        documents, passed through unparsed."""
+        opts = {"connection.uri": uri, "database": database, "collection": collection, **options}
+        if pipeline:
+            opts["aggregation.pipeline"] = pipeline
+        return cls(format=format, options=opts)
+
+    @classmethod
+    def graph_store(
+        cls,
+        endpoints: list[str] | str,
+        database: str,
+        table: str,
+        user: str | None = None,
+        password: str | None = None,
+        ssl: bool = False,
+        query: str | None = None,
+        table_type: str = "document",
+        format: str = "com.arangodb.spark",
+        **options: str,
+    ) -> "Source":
+        """A document or edge collection read through the ArangoDB Spark data source (its jar
+        must be on the classpath). Every option, including the SSL settings, reaches the
+        reader; ``query`` is store-side query text passed through unparsed."""
+        opts = {
+            "endpoints": endpoints if isinstance(endpoints, str) else ",".join(endpoints),
+            "database": database,
+            "table": table,
+            "table.type": table_type,
+            "ssl.enabled": "true" if ssl else "false",
+            **options,
+        }
+        if user is not None:
+            opts["user"] = user
+        if password is not None:
+            opts["password"] = password
+        if query:
+            opts["query"] = query
+        return cls(format=format, options=opts)
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

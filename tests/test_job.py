@@ -40,3 +40,16 @@ def test_conform_keeps_declared_fields(spark):
     out = conform(df, ENTITY_SCHEMA)
     assert out.columns == ["_key", "name"]
     assert out.first()._key == "1"
+
+
+def test_store_sources_carry_every_option_and_hide_them():
+    from tessera.sources.catalog import Source
+
+    # Made-up connection settings for the test.
+    arango = Source.graph_store(["h1:8529", "h2:8529"], "retail", "retail_customer", user="u", password="secret",
+                                ssl=True, **{"ssl.cert.value": "CERT"})
+    assert arango.options["endpoints"] == "h1:8529,h2:8529"
+    assert arango.options["ssl.cert.value"] == "CERT" and arango.options["user"] == "u"
+    assert "secret" not in repr(arango)
+    mongo = Source.document_store("mongodb://h:27017", "feature-repo", "customer_product", pipeline='[{"$match": {}}]')
+    assert mongo.format == "mongodb" and mongo.options["aggregation.pipeline"] == '[{"$match": {}}]'
