@@ -25,3 +25,11 @@ def sql_condition(text: str | None) -> Column:
     if text is None or not text.strip():
         return F.lit(True)
     return F.coalesce(F.expr(text), F.lit(False))
+
+
+def sql_filter(text: str | None) -> Column:
+    """A stored SQL boolean expression for a WHERE clause, where null already excludes; kept
+    bare so that conditions on stored fields can be pushed to the scan."""
+    if text is None or not text.strip():
+        return F.lit(True)
+    return F.expr(text)

@@ -10,10 +10,13 @@ the entity tables in one pass, before any pairing.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.predicates import sql_condition
+from tessera.functions.predicates import any_not_null, sql_condition, sql_filter
 from tessera.operators.joins import pair_grid
 from tessera.operators.pivot import listed_columns
 from tessera.plans.matrix import build_matrix_with_empty_pairs, wide_signals
@@ -22,7 +25,6 @@ from tessera.sinks.files import read_csv_text, write_csv, write_parquet
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import numbered_entities, read_customers, read_designs, read_products
 from tessera.sources.schemas import IDENTITY_COLUMNS
-from tessera.functions.predicates import any_not_null
 
 # Most fetch requests a design table may hold; each becomes expressions in one plan.
 MAX_FETCH_REQUESTS = 1_000
@@ -47,9 +49,18 @@ def fetch_requests(spark: SparkSession, tables: SourceSet | str, fetch_name: str
 
 def admitted(entities: DataFrame, role: str, requests: list[Row]) -> DataFrame:
     """Entities tagged with each ``fetch_name`` whose condition admits them; an entity
-    admitted by several requests appears once per request."""
+    admitted by several requests appears once per request.
+
+    The disjunction of all conditions is applied first as a plain filter, so conditions on
+    stored fields reach the scan and entities no request admits are never read.
+    """
     field = "row_condition" if role == "customer" else "column_condition"
-    tags = F.array(*[F.when(sql_condition(r[field]), F.lit(r["fetch_name"])) for r in requests])
+    conditions = [sql_condition(r[field]) for r in requests]
+    if not conditions:
+        return entities.where(F.lit(False)).withColumn("fetch_name", F.lit(None).cast("string"))
+    if all(r[field] is not None and r[field].strip() for r in requests):
+        entities = entities.where(reduce(or_, [sql_filter(r[field]) for r in requests]))
+    tags = F.array(*[F.when(c, F.lit(r["fetch_name"])) for c, r in zip(conditions, requests)])
     return entities.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("fetch_name"))
 
 

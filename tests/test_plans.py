@@ -32,3 +32,10 @@ def test_store_side_condition_reaches_the_scan(spark):
     text = plan(io.scan_filtered_signals(spark, tables("sf0.01")))
     assert "In(feature_id, [110,111,112])" in text
     assert "GreaterThanOrEqual(timestamp," in text and "LessThan(timestamp," in text
+
+
+def test_design_condition_reaches_the_entity_scan(spark):
+    from tessera.plans import design
+
+    text = plan(design.design_pair_grid(spark, tables("sf0.01")))
+    assert "In(_key, [100000007,100000019,100000023])" in text
