@@ -21,7 +21,7 @@ SPLIT = "2026-04-01"
 TABLES = ("feature_signals", "inference_signals", "label_signals")
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def arriving(spark):
     """A source set whose signal folders receive files in two steps, and a function adding
     the second step."""
@@ -50,8 +50,9 @@ def arriving(spark):
 def _publish(root, name, step):
     folder = f"{root}/staged/{name}/{step}"
     for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            shutil.copy(os.path.join(folder, f), f"{root}/live/{name}/step{step}-{f}")
+        target = f"{root}/live/{name}/step{step}-{f}"
+        if f.endswith(".parquet") and not os.path.exists(target):
+            shutil.copy(os.path.join(folder, f), target)
 
 
 def test_restart_continues_without_loss_or_double_counting(spark, arriving):
@@ -87,3 +88,23 @@ def test_restart_continues_without_loss_or_double_counting(spark, arriving):
 
     again = run_all()
     assert_same_rows([tuple(r) for r in again.read().collect()], matrix_rows)
+
+
+def test_inference_label_join_survives_a_stop(spark, arriving):
+    import duckdb
+
+    from tessera.reference_sql import TABLES, statement
+
+    sources, publish_rest = arriving
+    folder = tables("odd")
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="tessera-join-"))
+    jobs.join_inferences_to_labels(spark, sources, paths)
+    publish_rest()
+    jobs.join_inferences_to_labels(spark, sources, paths)
+    jobs.join_inferences_to_labels(spark, sources, paths)
+    got = [tuple(r) for r in spark.read.parquet(paths.table("matches")).collect()]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    assert_same_rows(got, con.execute(statement("stream_inference_label_join")).fetchall())
