@@ -68,14 +68,17 @@ def pivot_kind(spark: SparkSession, tables: SourceSet | str, kind: SignalKind) -
 
 
 def pivot_features(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+    """Features 110-139 wide, one row per pair number, earliest values, orphans included."""
     return pivot_kind(spark, tables, FEATURE)
 
 
 def pivot_inferences(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+    """Inferences 210-213 wide, one row per pair number, earliest values, orphans included."""
     return pivot_kind(spark, tables, INFERENCE)
 
 
 def pivot_labels(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+    """Labels 310-311 wide, one row per pair number, earliest values, orphans included."""
     return pivot_kind(spark, tables, LABEL)
 
 
