@@ -1,18 +1,10 @@
-import os
 import tempfile
+
 import pytest
 
 from tessera.session import build_session
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

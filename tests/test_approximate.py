@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from datasets import tables
 from tessera.plans import analytics
 from tessera.plans.matrix import signal_records
 from tessera.operators.cells import resolve_cells

@@ -123,7 +123,7 @@ def test_history_of_a_cell_spread_over_many_partitions(spark):
 def test_days_and_cutoffs_do_not_follow_the_session_time_zone(spark):
     from tessera.plans import analytics, io
     from tessera.plans.training import training_matrix_as_of
-    from conftest import tables
+    from datasets import tables
 
     folder = tables("sf0.01")
     before = sorted(map(tuple, analytics.daily_label_rate(spark, folder).collect()))

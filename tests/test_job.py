@@ -5,7 +5,7 @@ import json
 import os
 import tempfile
 
-from conftest import tables
+from datasets import tables
 from tessera.plans.job import MatrixJobSettings, run_matrix_job
 from tessera.plans.matrix import build_training_matrix
 from tessera.sources.readers import conform

@@ -4,7 +4,7 @@ unlabelled pairs, and recommendations are unseen products, ten per customer at m
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from datasets import tables
 from tessera.plans import models
 from tessera.plans.matrix import build_training_matrix
 

@@ -1,7 +1,7 @@
 """Plan shape: filters reach the scan, only needed columns are read, the matrix never builds a
 Cartesian product and no Python runs per row."""
 
-from conftest import tables
+from datasets import tables
 from tessera.plans import io
 from tessera.plans.matrix import build_training_matrix
 

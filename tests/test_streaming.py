@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
+from datasets import tables
 from rowcompare import assert_same_rows
 from tessera.plans import cells as cell_jobs
 from tessera.plans.matrix import build_training_matrix
