@@ -146,7 +146,8 @@ def late_arrivals(
 ) -> DataFrame:
     """Documents that arrived after documents stamped more than ``late_after_hours`` later.
 
-    Arrival order is the stored order: file, then row within the file. For each kind the
+    Arrival order is the stored order: files by write time then name, rows in file order.
+    For each kind the
     running maximum of timestamps over arrival order is computed in blocks: a per-block
     maximum (one row per block), a running maximum over the block summaries, and a running
     maximum within each block. No task holds more than one block.
@@ -156,17 +157,18 @@ def late_arrivals(
     """
     frames = [
         read_signals(spark, tables, kind, position=True).select(
-            "kind", "doc_id", "ts", F.col("source_file").alias("_file"), F.col("source_row").alias("_row")
+            "kind", "doc_id", "ts", F.col("source_file_time").alias("_file_time"),
+            F.col("source_file").alias("_file"), F.col("source_row").alias("_row"),
         )
         for kind in KINDS
     ]
     signals = frames[0].unionByName(frames[1]).unionByName(frames[2])
     # One row per stored file: numbering files is a window over the file list only.
-    file_rank = signals.select("kind", "_file").distinct().withColumn(
-        "_file_no", F.dense_rank().over(Window.partitionBy("kind").orderBy("_file"))
+    file_rank = signals.select("kind", "_file_time", "_file").distinct().withColumn(
+        "_file_no", F.dense_rank().over(Window.partitionBy("kind").orderBy("_file_time", "_file"))
     )
     ordered = (
-        signals.join(file_rank, ["kind", "_file"])
+        signals.join(file_rank, ["kind", "_file_time", "_file"])
         .withColumn("arrival", F.col("_file_no") * F.lit(1 << 40) + F.col("_row"))
         .withColumn("_block", F.floor(F.col("arrival") / ARRIVAL_BLOCK_ROWS))
     )

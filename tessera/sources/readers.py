@@ -88,8 +88,9 @@ def read_signals(
 
     ``where`` is applied right at the read in terms of the stored field names, so a columnar
     source skips unselected row groups and a document-store connector can push it to the
-    store. ``position`` adds ``source_file`` and ``source_row``, where each record sits in
-    the stored files (file sources only), which is its arrival order.
+    store. ``position`` adds ``source_file_time``, ``source_file`` and ``source_row``, where
+    each record sits in the stored files (file sources only): files in the order they were
+    written, rows in stored order, which is the records' arrival order.
     """
     tables = SourceSet.coerce(tables)
     kind = KIND_BY_NAME[kind] if isinstance(kind, str) else kind
@@ -112,7 +113,11 @@ def read_signals(
             + [F.col("quantity"), window.alias("window_type"), F.col("timestamp").alias("ts")]
         )
     if position:
-        columns += [F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.row_index").alias("source_row")]
+        columns += [
+            F.col("_metadata.file_modification_time").alias("source_file_time"),
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.row_index").alias("source_row"),
+        ]
     return df.select(*columns)
 
 

@@ -136,3 +136,28 @@ def test_days_and_cutoffs_do_not_follow_the_session_time_zone(spark):
         assert training_matrix_as_of(spark, folder).count() == as_of
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_late_arrivals_flags_documents_stamped_well_before_earlier_arrivals(spark):
+    from tessera.plans.audit import late_arrivals
+
+    # Made-up feature documents in arrival order; d3 arrives a day after d4 was stamped, d5 an hour.
+    signals = [
+        ("feature", 1, 10, 110, 1, "2024-01-01 02:00:00", "d1"),
+        ("feature", 1, 10, 111, 1, "2024-01-02 02:00:00", "d2"),
+        ("feature", 1, 10, 112, 1, "2024-01-03 02:00:00", "d4"),
+        ("feature", 1, 10, 113, 1, "2024-01-02 01:00:00", "d3"),
+        ("feature", 1, 10, 114, 1, "2024-01-03 01:00:00", "d5"),
+        ("feature", 1, 10, 113, 1, "2024-01-02 01:00:00", "d3"),  # a later copy of d3
+    ]
+    folder = write_tables(spark, [("1", "a")], [("10", "p")], [])
+    from tessera.sources.schemas import FEATURE
+    from tables import nullable
+    from datetime import datetime
+
+    rows = [(s[6], "rk", s[1], s[2], s[3], s[4], "", "1d", datetime.fromisoformat(s[5])) for s in signals]
+    spark.createDataFrame(rows, nullable(FEATURE.schema(metadata=True))).coalesce(1).write.mode("overwrite").parquet(
+        f"{folder}/feature_signals.parquet")
+    got = {r.doc_id: r for r in late_arrivals(spark, folder).collect()}
+    assert set(got) == {"d3"}
+    assert got["d3"].late_hours == 25.0 and got["d3"].arrival % (1 << 40) == 3
