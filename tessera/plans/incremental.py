@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sinks.keyed import DEFAULT_BUCKETS
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import read_customers, read_products
 from tessera.streaming.jobs import MatrixTables, StreamPaths
 
 
-def open_matrix(spark: SparkSession, tables: SourceSet | str, root: str, buckets: int = DEFAULT_BUCKETS) -> MatrixTables:
+def open_matrix(spark: SparkSession, tables: SourceSet | str, root: str, buckets: int | None = None) -> MatrixTables:
     """The matrix tables under ``root``, matched against the collections' entities."""
     tables = SourceSet.coerce(tables)
     return MatrixTables(spark, StreamPaths(root, buckets), read_customers(spark, tables), read_products(spark, tables))
@@ -30,7 +29,7 @@ def merge_signals(
     root: str,
     records: DataFrame,
     merge_name: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> MatrixTables:
     """Merge long-form signal ``records`` (``kind, customer_id, product_id, signal_id,
     signal_value, ts``) into the matrix under ``root``, creating it on first use. A table

@@ -8,6 +8,11 @@ after a failure finds its complete staging folder and applies it again, so every
 exactly once and a failure never leaves a bucket half merged.
 
 Rows are never deleted by key; tables that need to hide rows keep them and filter on read.
+
+The number of buckets is fixed when a table is created and recorded beside it
+(``<path>.buckets``), so every later writer hashes keys the same way. Unless given, it is the
+session's ``spark.sql.shuffle.partitions``, the sizing a cluster already tunes: one task per
+bucket when a batch is merged.
 """
 
 from __future__ import annotations
@@ -16,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_COLUMN = "_bucket"
-DEFAULT_BUCKETS = 64
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -52,19 +56,38 @@ class KeyedTable:
         path: str,
         keys: list[str],
         bucket_keys: list[str] | None = None,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.bucket_keys = list(bucket_keys or keys)
-        self.buckets = buckets
+        self._requested = buckets
+        self._buckets: int | None = None
         self._made: set[str] = set()
 
     @property
     def staging_root(self) -> str:
         return f"{self.path}.staging"
 
+    @property
+    def bucket_record(self) -> str:
+        return f"{self.path}.buckets"
+
+    @property
+    def buckets(self) -> int:
+        """The table's bucket count: as recorded at creation, else as requested, else the
+        session's shuffle partition count; recorded on first use."""
+        if self._buckets is None:
+            if is_complete(self.spark, self.bucket_record):
+                self._buckets = int(self.spark.read.json(self.bucket_record).first()["buckets"])
+            else:
+                chosen = self._requested or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                record = self.spark.createDataFrame([(chosen,)], "buckets int").coalesce(1)
+                record.write.mode("overwrite").json(self.bucket_record)
+                self._buckets = chosen
+        return self._buckets
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 

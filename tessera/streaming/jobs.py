@@ -28,7 +28,7 @@ from tessera.operators.cells import CELL_KEYS
 from tessera.operators.entities import flag_known
 from tessera.operators.pivot import listed_columns, pivot_cells
 from tessera.operators.quality import failed_check
-from tessera.sinks.keyed import BUCKET_COLUMN, DEFAULT_BUCKETS, KeyedTable
+from tessera.sinks.keyed import BUCKET_COLUMN, KeyedTable
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import numbered_entities, read_customers, read_products
 from tessera.sources.schemas import IDENTITY_COLUMNS, INFERENCE, KINDS, LABEL, PURCHASE_LABEL_ID
@@ -40,11 +40,11 @@ PAIR_NUMBERS = ["customer_number", "product_number"]
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job keeps its checkpoint and its output tables, and how many hash
-    buckets its keyed tables use. A micro-batch rewrites only the buckets it touches, so
-    large tables want more buckets (thousands) than the default."""
+    buckets its keyed tables are created with (default: the session's shuffle partitions). A
+    micro-batch rewrites only the buckets it touches."""
 
     root: str
-    buckets: int = DEFAULT_BUCKETS
+    buckets: int | None = None
 
     @property
     def checkpoint(self) -> str:

@@ -49,3 +49,13 @@ def test_combine_merges_stored_and_new_rows(spark):
     table.upsert(spark.createDataFrame([(1, 5), (2, 7)], "k int, v int"), "1", combine=keep_max)
     table.upsert(spark.createDataFrame([(1, 3), (2, 9)], "k int, v int"), "2", combine=keep_max)
     assert sorted((r.k, r.v) for r in table.read().collect()) == [(1, 5), (2, 9)]
+
+
+def test_bucket_count_is_kept_with_the_table(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    KeyedTable(spark, path, ["k"], buckets=3).upsert(spark.createDataFrame([(i, i) for i in range(20)], "k int, v int"), "1")
+    later = KeyedTable(spark, path, ["k"], buckets=50)
+    assert later.buckets == 3
+    later.upsert(spark.createDataFrame([(i, -i) for i in range(10)], "k int, v int"), "2")
+    assert sorted((r.k, r.v) for r in later.read().collect()) == [(i, -i) for i in range(10)] + [(i, i) for i in range(10, 20)]
+    assert later.read(with_bucket=True).agg(F.max("_bucket")).first()[0] <= 2
