@@ -91,16 +91,24 @@ class KeyedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def read(self, with_bucket: bool = False) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
+    def read(self, with_bucket: bool = False, schema=None) -> DataFrame:
+        """The stored rows. With ``schema`` (which may include the bucket column) a table
+        that was never written reads as empty instead of failing."""
+        if schema is not None:
+            if not self.exists():
+                df = self.spark.createDataFrame([], schema)
+            else:
+                df = self.spark.read.schema(schema).parquet(self.path)
+        else:
+            df = self.spark.read.parquet(self.path)
         return df if with_bucket else df.drop(BUCKET_COLUMN)
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET_COLUMN, bucket_of(self.bucket_keys, self.buckets))
 
-    def read_buckets(self, buckets: list[int]) -> DataFrame:
+    def read_buckets(self, buckets: list[int], schema=None) -> DataFrame:
         """Rows of the given buckets only; the bucket filter prunes partition folders."""
-        return self.read(with_bucket=True).where(F.col(BUCKET_COLUMN).isin(buckets))
+        return self.read(with_bucket=True, schema=schema).where(F.col(BUCKET_COLUMN).isin(buckets))
 
     def upsert(self, rows: DataFrame, batch_id: int | str, combine=None) -> None:
         """Insert ``rows``, replacing stored rows with the same key.
@@ -111,6 +119,8 @@ class KeyedTable:
         """
         staging = f"{self.staging_root}/batch={batch_id}"
         if not is_complete(self.spark, staging):
+            if rows.isEmpty():
+                return
             self._stage(rows, staging, combine)
         staged = self.spark.read.parquet(staging)
         (
@@ -131,7 +141,7 @@ class KeyedTable:
         else:
             # Distinct bucket numbers, at most ``self.buckets`` of them.
             touched = [r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect()]
-            old = self.read_buckets(touched).select(*updates.columns)
+            old = self.read_buckets(touched, schema=updates.schema).select(*updates.columns)
             if combine is None:
                 kept = old.join(updates.select(*self.keys), self.keys, "left_anti")
                 merged = kept.unionByName(updates)

@@ -169,11 +169,13 @@ class MatrixTables:
             return cells.with_bucket(self._earliest(old.unionByName(new)))
 
         try:
+            if changed.isEmpty():
+                return
             cells.upsert(changed, f"cells-{batch_id}", combine=combine)
             touched = cells.with_bucket(changed.select("customer_id", "product_id").distinct())
             # Distinct bucket numbers, at most one per bucket of the table.
             buckets = [r[0] for r in touched.select(BUCKET_COLUMN).distinct().collect()]
-            pair_cells = cells.read_buckets(buckets).drop(BUCKET_COLUMN).join(
+            pair_cells = cells.read_buckets(buckets, schema=cells.with_bucket(changed).schema).drop(BUCKET_COLUMN).join(
                 touched.drop(BUCKET_COLUMN), ["customer_id", "product_id"], "left_semi"
             )
             wide = pivot_cells(pair_cells, self.columns)
@@ -187,7 +189,10 @@ class MatrixTables:
     def read(self) -> DataFrame:
         """The matrix: stored pair rows with at least one non-null value."""
         names = [name for _, _, name in self.columns]
-        return self.rows.read().where(any_not_null(names)).select(*IDENTITY_COLUMNS, *names)
+        schema = ", ".join(
+            [f"{c} int" for c in PAIR_NUMBERS] + [f"{c} string" for c in IDENTITY_COLUMNS] + [f"{n} int" for n in names]
+        )
+        return self.rows.read(schema=schema).where(any_not_null(names)).select(*IDENTITY_COLUMNS, *names)
 
 
 def maintain_matrix(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> MatrixTables:
@@ -225,7 +230,7 @@ def count_daily_documents(spark: SparkSession, tables: SourceSet | str, paths: S
         days = documents.with_bucket(docs.select("kind", "day").distinct())
         # Distinct bucket numbers, at most one per bucket of the table.
         buckets = [r[0] for r in days.select(BUCKET_COLUMN).distinct().collect()]
-        seen = documents.read_buckets(buckets).drop(BUCKET_COLUMN)
+        seen = documents.read_buckets(buckets, schema=documents.with_bucket(docs).schema).drop(BUCKET_COLUMN)
         recount = seen.join(days.drop(BUCKET_COLUMN), ["kind", "day"], "left_semi").groupBy("kind", "day").agg(
             F.count(F.lit(1)).alias("documents")
         )

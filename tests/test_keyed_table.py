@@ -59,3 +59,24 @@ def test_bucket_count_is_kept_with_the_table(spark):
     later.upsert(spark.createDataFrame([(i, -i) for i in range(10)], "k int, v int"), "2")
     assert sorted((r.k, r.v) for r in later.read().collect()) == [(i, -i) for i in range(10)] + [(i, i) for i in range(10, 20)]
     assert later.read(with_bucket=True).agg(F.max("_bucket")).first()[0] <= 2
+
+
+def test_empty_batches_leave_no_unreadable_table(spark):
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    table = KeyedTable(spark, path, ["k"], buckets=2)
+    table.upsert(spark.createDataFrame([], "k int, v int"), "1")
+    assert table.read(schema="k int, v int").count() == 0
+    table.upsert(spark.createDataFrame([(1, 1)], "k int, v int"), "2")
+    table.upsert(spark.createDataFrame([], "k int, v int"), "3")
+    assert [(r.k, r.v) for r in table.read().collect()] == [(1, 1)]
+
+
+def test_matrix_merge_of_records_without_listed_ids(spark):
+    from datasets import tables as table_sets
+    from tessera.plans.incremental import merge_signals
+
+    root = tempfile.mkdtemp()
+    records = spark.createDataFrame([("feature", 1, 2, 999, 5, None)],
+                                    "kind string, customer_id int, product_id int, signal_id int, signal_value int, ts timestamp")
+    matrix = merge_signals(spark, table_sets("sf0.001"), root, records, "first")
+    assert matrix.read().count() == 0
