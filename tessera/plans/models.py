@@ -41,11 +41,11 @@ def train_purchase_classifier(spark: SparkSession, tables: SourceSet | str) -> D
     return purchase_probability(model, held_out).select("customer_id", "product_id", "label", "probability")
 
 
-def score_unlabelled_pairs(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+def score_unlabelled_pairs(spark: SparkSession, tables: SourceSet | str, model_path: str | None = None) -> DataFrame:
     """Purchase probability of every matrix pair that has features and no label, from the
-    saved classifier."""
+    classifier saved at ``model_path``, or from one trained and saved now the same way."""
     matrix = build_training_matrix(spark, tables)
-    model, _ = _fit_and_save(spark, matrix)
+    model = PipelineModel.load(model_path) if model_path else _fit_and_save(spark, matrix)[0]
     unlabelled = matrix.where(
         any_not_null(FEATURE.column_names()) & F.col("label_310").isNull() & F.col("label_311").isNull()
     ).select("customer_id", "product_id", *FEATURE.column_names())

@@ -53,3 +53,13 @@ def test_store_sources_carry_every_option_and_hide_them():
     assert "secret" not in repr(arango)
     mongo = Source.document_store("mongodb://h:27017", "feature-repo", "customer_product", pipeline='[{"$match": {}}]')
     assert mongo.format == "mongodb" and mongo.options["aggregation.pipeline"] == '[{"$match": {}}]'
+
+
+def test_command_line_runs_a_named_job(spark):
+    from tessera.__main__ import main, resolve
+    from tessera.plans import audit
+
+    assert resolve("audit.validate_entities") is audit.validate_entities
+    out = os.path.join(tempfile.mkdtemp(), "entities")
+    main(["audit.validate_entities", "--tables", tables("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).columns == ["entity", "key", "problem"]
