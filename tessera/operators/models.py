@@ -73,23 +73,24 @@ def implicit_ratings(cells: DataFrame, purchase_label_id: int = 310) -> DataFram
     )
 
 
-def recommend_unseen(
-    ratings: DataFrame, count: int = 10, rank: int = 16, iterations: int = 20, checkpoint_interval: int = 5
-) -> DataFrame:
-    """Top ``count`` products per customer that the customer has no signal for, scored by
-    implicit ALS. Lineage is cut every ``checkpoint_interval`` iterations through the
-    session's checkpoint folder.
-
-    Each customer is asked for ``count`` plus the largest number of products any customer has
-    seen, so after removing a customer's seen products at least ``count`` remain whenever the
-    catalogue has them: the result is exact, not capped.
-    """
+def fit_recommender(ratings: DataFrame, rank: int = 16, iterations: int = 20, checkpoint_interval: int = 5):
+    """Implicit-feedback ALS over ``customer_id, product_id, rating``. Lineage is cut every
+    ``checkpoint_interval`` iterations through the session's checkpoint folder."""
     als = ALS(
         userCol="customer_id", itemCol="product_id", ratingCol="rating", implicitPrefs=True,
         rank=rank, maxIter=iterations, regParam=0.05, alpha=2.0, seed=SEED,
         checkpointInterval=checkpoint_interval, coldStartStrategy="drop",
     )
-    model = als.fit(ratings)
+    return als.fit(ratings)
+
+
+def unseen_top(model, ratings: DataFrame, count: int = 10) -> DataFrame:
+    """Top ``count`` products per customer that the customer has no rating for.
+
+    Each customer is asked for ``count`` plus the largest number of products any customer has
+    seen, so after removing a customer's seen products at least ``count`` remain whenever the
+    catalogue has them: the result is exact, not capped.
+    """
     widest = ratings.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
     candidates = model.recommendForAllUsers(count + int(widest)).select(
         "customer_id", F.explode("recommendations").alias("r")
@@ -98,3 +99,8 @@ def recommend_unseen(
     # Each customer has at most count + widest candidates, a bound set by the catalogue size.
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
     return unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+
+
+def recommend_unseen(ratings: DataFrame, count: int = 10, **fit_options) -> DataFrame:
+    """Fit the recommender on ``ratings`` and return each customer's top unseen products."""
+    return unseen_top(fit_recommender(ratings, **fit_options), ratings, count)

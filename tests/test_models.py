@@ -49,3 +49,31 @@ def test_recommendations_are_unseen(spark):
         assert (int(r.customer_id), int(r.product_id)) not in seen
         per_customer.setdefault(r.customer_id, []).append(r.rank)
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 10 for ranks in per_customer.values())
+
+
+def test_unseen_top_equals_brute_force_over_the_factors(spark):
+    from tessera.operators.cells import resolve_cells
+    from tessera.operators.models import fit_recommender, implicit_ratings, unseen_top
+    from tessera.plans.matrix import signal_records
+
+    ratings = implicit_ratings(resolve_cells(signal_records(spark, tables("sf0.001"))))
+    model = fit_recommender(ratings, iterations=5)
+    ours = {}
+    for r in unseen_top(model, ratings).collect():
+        ours.setdefault(r.customer_id, []).append((r.rank, r.product_id, r.score))
+    users = model.userFactors.withColumnRenamed("id", "customer_id").withColumnRenamed("features", "u")
+    items = model.itemFactors.withColumnRenamed("id", "product_id").withColumnRenamed("features", "v")
+    # Every customer against every product: the brute force the job avoids.
+    scored = users.crossJoin(items).select(
+        "customer_id", "product_id",
+        F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x).alias("score"),
+    ).join(ratings.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
+    best = {}
+    for r in scored.collect():
+        best.setdefault(r.customer_id, []).append((r.score, r.product_id))
+    assert set(ours) == {c for c, s in best.items() if s}
+    for customer, recs in ours.items():
+        expected = sorted(best[customer], key=lambda t: (-t[0], t[1]))[: len(recs)]
+        assert len(recs) == min(10, len(best[customer]))
+        got_scores = [score for _, _, score in sorted(recs)]
+        assert all(abs(a - b[0]) < 1e-4 for a, b in zip(got_scores, expected))
