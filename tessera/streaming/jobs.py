@@ -21,10 +21,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.picks import earliest_key, latest_key, unpack_ts, unpack_value
 from tessera.functions.predicates import any_not_null
 from tessera.functions.times import utc_day
-from tessera.operators.cells import CELL_KEYS
+from tessera.operators.cells import CELL_KEYS, resolve_cells
 from tessera.operators.entities import flag_known
 from tessera.operators.pivot import listed_columns, pivot_cells
 from tessera.operators.quality import failed_check
@@ -96,10 +95,7 @@ def ingest_signals(spark: SparkSession, tables: SourceSet | str, paths: StreamPa
 
 
 def _latest_cells(df: DataFrame) -> DataFrame:
-    packed = df.groupBy(*CELL_KEYS).agg(F.max(latest_key(F.col("ts"), F.col("signal_value"))).alias("_k"))
-    return packed.select(
-        *CELL_KEYS, unpack_value("latest", F.col("_k")).alias("signal_value"), unpack_ts("latest", F.col("_k")).alias("last_ts")
-    )
+    return resolve_cells(df, "latest", with_ts=True).withColumnRenamed("chosen_ts", "last_ts")
 
 
 def upsert_cells(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> None:
@@ -144,10 +140,7 @@ class MatrixTables:
 
     @staticmethod
     def _earliest(df: DataFrame) -> DataFrame:
-        packed = df.groupBy(*CELL_KEYS).agg(F.min(earliest_key(F.col("ts"), F.col("signal_value"))).alias("_k"))
-        return packed.select(
-            *CELL_KEYS, unpack_value("earliest", F.col("_k")).alias("signal_value"), unpack_ts("earliest", F.col("_k")).alias("ts")
-        )
+        return resolve_cells(df, "earliest", with_ts=True).withColumnRenamed("chosen_ts", "ts")
 
     def merge(self, records: DataFrame, batch_id: str) -> None:
         """Merge new signal records: update the cells they touch, then rebuild the matrix rows
