@@ -17,7 +17,8 @@ import argparse
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.plans.matrix import build_training_matrix
 from tessera.sinks.files import write_parquet
@@ -53,10 +54,22 @@ class MatrixJobSettings:
         )
 
 
-def run_matrix_job(spark: SparkSession, settings: MatrixJobSettings) -> str:
-    """Build the training matrix from the settings' sources and write it; returns the folder."""
+@dataclass(frozen=True)
+class MatrixJobResult:
+    """Where the matrix was written and how many rows it has, counted during the write."""
+
+    output: str
+    rows: int
+
+
+def run_matrix_job(spark: SparkSession, settings: MatrixJobSettings) -> MatrixJobResult:
+    """Build the training matrix from the settings' sources and write it. The row count is
+    observed while the rows are written, so reporting it costs no second pass."""
     matrix = build_training_matrix(spark, settings.sources, pick=settings.pick, as_of=settings.as_of)
-    return write_parquet(matrix, settings.output, mode="overwrite", compression=settings.compression)
+    observation = Observation("training_matrix")
+    observed = matrix.observe(observation, F.count(F.lit(1)).alias("rows"))
+    path = write_parquet(observed, settings.output, mode="overwrite", compression=settings.compression)
+    return MatrixJobResult(path, int(observation.get["rows"]))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -76,7 +89,8 @@ def main(argv: list[str] | None = None) -> None:
     from tessera.session import build_session
 
     spark = build_session(app_name="tessera-matrix")
-    print(run_matrix_job(spark, settings))
+    result = run_matrix_job(spark, settings)
+    print(f"{result.rows} rows written to {result.output}")
 
 
 if __name__ == "__main__":

@@ -36,7 +36,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def training_matrix(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """The matrix job run from settings, earliest pick: written as Parquet, returned read back."""
     settings = MatrixJobSettings(sources=SourceSet.coerce(tables), output=work_dir(spark, "training_matrix"))
-    return spark.read.parquet(run_matrix_job(spark, settings))
+    return spark.read.parquet(run_matrix_job(spark, settings).output)
 
 
 def training_matrix_latest(spark: SparkSession, tables: SourceSet | str) -> DataFrame:

@@ -29,8 +29,9 @@ def test_settings_file_names_sources_and_output(spark):
     with open(settings_file, encoding="utf-8") as fh:
         settings = MatrixJobSettings.from_dict(json.load(fh))
     run_matrix_job(spark, settings)
-    run_matrix_job(spark, settings)
+    result = run_matrix_job(spark, settings)
     written = spark.read.parquet(out)
+    assert result.output == out and result.rows == written.count()
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, build_training_matrix(spark, folder).collect()))
 
