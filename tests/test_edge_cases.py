@@ -161,3 +161,15 @@ def test_late_arrivals_flags_documents_stamped_well_before_earlier_arrivals(spar
     got = {r.doc_id: r for r in late_arrivals(spark, folder).collect()}
     assert set(got) == {"d3"}
     assert got["d3"].late_hours == 25.0 and got["d3"].arrival % (1 << 40) == 3
+
+
+def test_keep_empty_matrix_covers_every_pair(spark):
+    signals = [("feature", 1, 10, 110, 4, "2024-01-01"), ("label", 2, 11, 310, 0, "2024-01-01"),
+               ("feature", 3, 10, 110, None, "2024-01-01"), ("feature", 9, 10, 110, 1, "2024-01-01")]
+    folder = write_tables(spark, [("1", "a"), ("2", "b"), ("3", "c")], [("10", "p"), ("11", "q")], signals)
+    full = build_training_matrix(spark, folder, keep_empty=True)
+    assert full.count() == 6
+    sparse = {tuple(r) for r in build_training_matrix(spark, folder).collect()}
+    value_cols = full.columns[4:]
+    filled = {tuple(r) for r in full.collect() if any(r[c] is not None for c in value_cols)}
+    assert len(sparse) == 2 and filled == sparse
