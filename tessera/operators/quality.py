@@ -71,7 +71,9 @@ def entity_problems(entities: DataFrame, role: str) -> DataFrame:
         F.when(F.length(name) > MAX_NAME_CHARS, F.lit("name_long")),
     )
     return entities.select(
-        F.lit(role).alias("entity"), key.alias("key"), F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("problem")
+        F.lit(role).alias("entity"),
+        key.alias("key"),
+        F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("problem"),
     )
 
 

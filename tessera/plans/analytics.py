@@ -201,7 +201,8 @@ def approx_daily_active_pairs(spark: SparkSession, tables: SourceSet | str) -> D
     records = read_all_signals(spark, tables).where(
         F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("ts").isNotNull()
     )
-    return approx_distinct(records.withColumn("day", utc_day("ts")), ["kind", "day"], ["customer_id", "product_id"], "pairs")
+    days = records.withColumn("day", utc_day("ts"))
+    return approx_distinct(days, ["kind", "day"], ["customer_id", "product_id"], "pairs")
 
 
 def product_pair_coverage(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
@@ -223,7 +224,9 @@ def product_pair_coverage(spark: SparkSession, tables: SourceSet | str) -> DataF
         F.coalesce(F.col("feature_customers"), zero).alias("feature_customers"),
         F.coalesce(F.col("labelled_customers"), zero).alias("labelled_customers"),
         F.coalesce(F.col("positives"), zero).alias("positives"),
-        F.when(F.col("labelled_customers") > 0, F.col("positives") / F.col("labelled_customers")).alias("positive_rate"),
+        F.when(F.col("labelled_customers") > 0, F.col("positives") / F.col("labelled_customers")).alias(
+            "positive_rate"
+        ),
     )
 
 

@@ -80,7 +80,9 @@ def entity_match_report(spark: SparkSession, tables: SourceSet | str) -> DataFra
 def signal_profile(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Per kind and id: documents, value range, time range and null timestamps."""
     docs = distinct_documents(
-        read_all_signals(spark, tables).where(F.col("signal_id").isNotNull()).select("kind", "doc_id", "signal_id", "signal_value", "ts")
+        read_all_signals(spark, tables)
+        .where(F.col("signal_id").isNotNull())
+        .select("kind", "doc_id", "signal_id", "signal_value", "ts")
     )
     return docs.groupBy("kind", "signal_id").agg(
         F.count(F.lit(1)).alias("documents"),

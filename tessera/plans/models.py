@@ -57,8 +57,12 @@ def als_product_recommendations(spark: SparkSession, tables: SourceSet | str, co
     the customer-product signal matrix of known customers and products."""
     tables = SourceSet.coerce(tables)
     ratings = implicit_ratings(resolve_cells(signal_records(spark, tables)))
-    customers = numbered_entities(read_customers(spark, tables), "customer").select(F.col("customer_number").alias("customer_id"))
-    products = numbered_entities(read_products(spark, tables), "product").select(F.col("product_number").alias("product_id"))
+    customers = numbered_entities(read_customers(spark, tables), "customer").select(
+        F.col("customer_number").alias("customer_id")
+    )
+    products = numbered_entities(read_products(spark, tables), "product").select(
+        F.col("product_number").alias("product_id")
+    )
     ratings = ratings.join(customers, "customer_id", "left_semi").join(products, "product_id", "left_semi")
     recommendations = recommend_unseen(ratings, count=count)
     out = attach_entities(recommendations, read_customers(spark, tables), read_products(spark, tables))

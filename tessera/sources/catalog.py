@@ -28,7 +28,9 @@ class Source:
         reader = spark.read.format(self.format).schema(schema).options(**dict(self.options))
         return reader.load(self.path) if self.path else reader.load()
 
-    def read_stream(self, spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    def read_stream(
+        self, spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None = None
+    ) -> DataFrame:
         """Streaming read of the same collection.
 
         A file stream watches a folder. When the path names a single file, the stream watches

@@ -66,7 +66,9 @@ def _start(stream: DataFrame, paths: StreamPaths, handle) -> None:
 # --- clean and quarantined documents -------------------------------------------------------
 
 
-def ingest_signals(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> None:
+def ingest_signals(
+    spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
+) -> None:
     """Stream every signal document once into a clean table (``clean``) when it passes every
     check, or into a quarantine table (``quarantine``) with the first failing check.
 
@@ -98,7 +100,9 @@ def _latest_cells(df: DataFrame) -> DataFrame:
     return resolve_cells(df, "latest", with_ts=True).withColumnRenamed("chosen_ts", "last_ts")
 
 
-def upsert_cells(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> None:
+def upsert_cells(
+    spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
+) -> None:
     """Keep ``cells`` holding each cell's latest value as observations stream in. A late
     record replaces the stored value only when it is later by the latest-pick order."""
     cells = KeyedTable(
@@ -110,7 +114,9 @@ def upsert_cells(spark: SparkSession, tables: SourceSet | str, paths: StreamPath
         return cells.with_bucket(_latest_cells(both))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        complete = batch.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("signal_id").isNotNull())
+        complete = batch.where(
+            F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("signal_id").isNotNull()
+        )
         cells.upsert(_latest_cells(complete), f"{batch_id}", combine=combine)
 
     _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
@@ -188,7 +194,9 @@ class MatrixTables:
         return self.rows.read(schema=schema).where(any_not_null(names)).select(*IDENTITY_COLUMNS, *names)
 
 
-def maintain_matrix(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> MatrixTables:
+def maintain_matrix(
+    spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
+) -> MatrixTables:
     """Keep the training matrix current as signals stream in, rebuilding only the rows of
     pairs whose cells the micro-batch touched."""
     tables = SourceSet.coerce(tables)
@@ -204,7 +212,9 @@ def maintain_matrix(spark: SparkSession, tables: SourceSet | str, paths: StreamP
 # --- daily document counts -----------------------------------------------------------------
 
 
-def count_daily_documents(spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None) -> None:
+def count_daily_documents(
+    spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
+) -> None:
     """Keep ``daily_counts`` holding distinct documents per kind and UTC day, late documents
     included and copies counted once whenever they arrive.
 
@@ -218,7 +228,11 @@ def count_daily_documents(spark: SparkSession, tables: SourceSet | str, paths: S
     counts = KeyedTable(spark, paths.table("daily_counts"), ["kind", "day"], buckets=paths.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(F.col("ts").isNotNull()).select("kind", "doc_id", utc_day("ts").alias("day")).dropDuplicates(["kind", "doc_id"])
+        docs = (
+            batch.where(F.col("ts").isNotNull())
+            .select("kind", "doc_id", utc_day("ts").alias("day"))
+            .dropDuplicates(["kind", "doc_id"])
+        )
         documents.upsert(docs, f"docs-{batch_id}")
         days = documents.with_bucket(docs.select("kind", "day").distinct())
         # Distinct bucket numbers, at most one per bucket of the table.
@@ -283,9 +297,15 @@ def join_inferences_to_labels(
     Matches are appended to ``matches`` by the file sink, keyed by the two document ids.
     """
     tables = SourceSet.coerce(tables)
-    complete = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("signal_id").isNotNull() & F.col("ts").isNotNull()
+    complete = (
+        F.col("customer_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("signal_id").isNotNull()
+        & F.col("ts").isNotNull()
+    )
     inferences = signal_stream(spark, tables, [INFERENCE], max_files).where(complete)
-    labels = signal_stream(spark, tables, [LABEL], max_files).where(complete & (F.col("signal_id") == PURCHASE_LABEL_ID))
+    purchases = complete & (F.col("signal_id") == PURCHASE_LABEL_ID)
+    labels = signal_stream(spark, tables, [LABEL], max_files).where(purchases)
     if lateness:
         inferences = inferences.withWatermark("ts", lateness)
         labels = labels.withWatermark("ts", lateness)
@@ -296,7 +316,8 @@ def join_inferences_to_labels(
     )
     labels = labels.dropDuplicates(["doc_id"]).select(
         F.col("doc_id").alias("label_doc_id"), F.col("customer_id").alias("l_customer"),
-        F.col("product_id").alias("l_product"), F.col("signal_value").alias("label_value"), F.col("ts").alias("label_ts"),
+        F.col("product_id").alias("l_product"), F.col("signal_value").alias("label_value"),
+        F.col("ts").alias("label_ts"),
     )
     condition = (
         (F.col("i_customer") == F.col("l_customer"))

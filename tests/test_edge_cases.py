@@ -1,6 +1,7 @@
 """Matrix semantics on a small hand-built set of collections with every awkward case."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tables import write_tables
 from tessera.plans.matrix import build_discovered_matrix, build_matrix_with_empty_pairs, build_training_matrix
@@ -107,8 +108,8 @@ def test_history_of_a_cell_spread_over_many_partitions(spark):
     rows = [("feature", f"d{i:04d}", 1, 10, 110, (i * 7) % 5 if i % 11 else None,
              None if i % 13 == 0 else f"2024-01-{1 + i % 28:02d} 00:00:00") for i in range(400)]
     rows += [("label", "x1", 2, 10, 310, 1, "2024-01-01 00:00:00"), ("label", "x2", 2, 10, 310, 1, "2024-01-02 00:00:00")]
-    df = spark.createDataFrame(rows, "kind string, doc_id string, customer_id int, product_id int, signal_id int, "
-                                     "signal_value int, ts string").withColumn("ts", __import__("pyspark.sql.functions", fromlist=["col"]).col("ts").cast("timestamp"))
+    schema = "kind string, doc_id string, customer_id int, product_id int, signal_id int, signal_value int, ts string"
+    df = spark.createDataFrame(rows, schema).withColumn("ts", F.col("ts").cast("timestamp"))
     got = {r.doc_id: (r.seq, r.previous_value, r.changed) for r in cell_history(df, partitions=16).collect()}
     cell = sorted((r for r in rows if r[0] == "feature"),
                   key=lambda r: (r[6] is None, r[6] or "", r[5] is None, r[5] if r[5] is not None else 0, r[1]))
