@@ -24,6 +24,7 @@ BUCKET_COLUMN = "_bucket"
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The bucket of a row: a 64-bit hash of its key columns modulo the bucket count."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -34,6 +35,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system the session reaches (local, HDFS, object store)."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
