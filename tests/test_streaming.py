@@ -108,3 +108,19 @@ def test_inference_label_join_survives_a_stop(spark, arriving):
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     assert_same_rows(got, con.execute(statement("stream_inference_label_join")).fetchall())
+
+
+def test_watermarked_counts_survive_a_stop(spark, arriving):
+    from tessera.plans import streams
+
+    sources, publish_rest = arriving
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="tessera-watermark-"))
+    jobs.watermarked_daily_counts(spark, sources, paths)
+    publish_rest()
+    jobs.watermarked_daily_counts(spark, sources, paths)
+    jobs.watermarked_daily_counts(spark, sources, paths)
+    closed = spark.read.parquet(paths.table("closed_days")).collect()
+    keys = [(r.kind, r.day) for r in closed]
+    assert closed and len(keys) == len(set(keys))
+    exact = {(r.kind, r.day): r.documents for r in streams.stream_daily_signal_counts(spark, tables("odd")).collect()}
+    assert all(exact[(r.kind, r.day)] == r.documents for r in closed)
