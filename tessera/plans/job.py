@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.picks import PICKS
 from tessera.plans.matrix import build_training_matrix
 from tessera.sinks.files import write_parquet
 from tessera.sources.catalog import TABLE_NAMES, Source, SourceSet
@@ -45,10 +46,13 @@ class MatrixJobSettings:
             sources = SourceSet(**fields)
         else:
             sources = SourceSet.from_folder(raw["tables"])
+        pick = raw.get("pick", "earliest")
+        if pick not in PICKS:
+            raise ValueError(f"pick must be one of {PICKS}, got {pick!r}")
         return cls(
             sources=sources,
             output=raw["output"],
-            pick=raw.get("pick", "earliest"),
+            pick=pick,
             compression=raw.get("compression"),
             as_of=raw.get("as_of"),
         )
@@ -77,13 +81,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--settings", help="JSON settings file")
     parser.add_argument("--tables", help="folder holding the collections as <table>.parquet")
     parser.add_argument("--output", help="output folder, replaced on each run")
-    parser.add_argument("--pick", default="earliest", choices=["earliest", "latest", "any"])
+    parser.add_argument("--pick", default="earliest", choices=list(PICKS))
+    parser.add_argument("--as-of", help="use only records stamped at or before this UTC time")
     args = parser.parse_args(argv)
     if args.settings:
         with open(args.settings, encoding="utf-8") as fh:
             settings = MatrixJobSettings.from_dict(json.load(fh))
     elif args.tables and args.output:
-        settings = MatrixJobSettings.from_dict({"tables": args.tables, "output": args.output, "pick": args.pick})
+        settings = MatrixJobSettings.from_dict(
+            {"tables": args.tables, "output": args.output, "pick": args.pick, "as_of": args.as_of}
+        )
     else:
         parser.error("give --settings, or --tables and --output")
     from tessera.session import build_session

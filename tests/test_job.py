@@ -64,3 +64,10 @@ def test_command_line_runs_a_named_job(spark):
     out = os.path.join(tempfile.mkdtemp(), "entities")
     main(["audit.validate_entities", "--tables", tables("sf0.001"), "--output", out])
     assert spark.read.parquet(out).columns == ["entity", "key", "problem"]
+
+
+def test_settings_reject_an_unknown_pick():
+    import pytest
+
+    with pytest.raises(ValueError):
+        MatrixJobSettings.from_dict({"tables": "/nowhere", "output": "/nowhere/out", "pick": "median"})
