@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import near_vectors, nearest, passages, simhash
+from tessera.llm import language, licenses, mixing, near_vectors, nearest, packing, passages, simhash, tokens, urls
+
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+MIX_LAPS = 2
+URL_RULES = (
+    urls.Rule("allow", "org/"),
+    urls.Rule("block", "example.org/es/"),
+    urls.Rule("block", "example.org/en/1"),
+    urls.Rule("allow", "com/fr/"),
+    urls.Rule("block", "com/de/"),
+)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,3 +43,41 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 512 to 4,096 words."""
+    return packing.pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).drop("url")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix takes that weighs sources 3, 1 and 2 in turn and holds 150% of all words."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mix = mixing.mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MIX_LAPS)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "finish")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never saw the held-out fifth of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.train(docs.where(~held_out).select("text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents by the byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("text")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in all documents, with their coverage and spans."""
+    return licenses.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))

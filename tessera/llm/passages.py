@@ -134,7 +134,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bits: int | None
                 found = _estimated_repeated(hashes, bitmap.value)
                 hashes, first = hashes[found].view(np.int64), first[found]
                 bounds, hits = words.row_bounds(), np.searchsorted(first, words.row_bounds())
-                texts, ids, owned = part.column("text"), part.column("doc_id"), part.column("owned")
+                texts, ids, owned = part.column("text"), part.column("doc_id"), part.column("owned__")
                 kept, n_removed = [], []
                 for i in range(part.num_rows):
                     mine = (texts[i].as_py() or "").encode().split()
@@ -152,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bits: int | None
                         n_removed.append(0)
                     kept.append(b" ".join(mine).decode())
                 made = [pa.array(kept, pa.string()), pa.array(np.diff(bounds)), pa.array(n_removed, pa.int64())]
-                rest = part.select([n for n in part.schema.names if n != "owned"])
+                rest = part.select([n for n in part.schema.names if n != "owned__"])
                 yield pa.record_batch([*rest.columns, *made], names=[*rest.schema.names, "kept_text", "n_words", "n_removed"])
 
     # The first document of a sequence owns it; every other document holding it loses it.
@@ -160,9 +160,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bits: int | None
         docs.where("doc_id is not null").select("doc_id", "text")
         .mapInArrow(candidates, "hash long, doc_id long")
         .groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id").agg(F.collect_list("hash").alias("owned"))
+        .groupBy("doc_id").agg(F.collect_list("hash").alias("owned__"))
     )
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.join(owners, "doc_id", "left").select(*docs.columns, "owned").mapInArrow(
+    return docs.join(owners, "doc_id", "left").select(*docs.columns, "owned__").mapInArrow(
         strip, f"{fields}, kept_text string, n_words long, n_removed long"
     )

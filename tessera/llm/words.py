@@ -47,19 +47,24 @@ def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES)
         yield batch.slice(i, j - i)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of every text; a null text has none."""
+BLANKS = bytes([32, *range(9, 14)])
+
+
+def split_words(texts: pa.Array, separators: bytes = BLANKS) -> Words:
+    """Find the words of every text, split at the ASCII ``separators``; a null text has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.empty(0, np.uint8)
     bounds = offsets - offsets[0]
-    inner = np.ones(len(data) + 2, bool)  # True where a word cannot go on
-    inner[1:-1] = (data == 32) | ((data >= 9) & (data <= 13))
-    fresh = np.zeros(len(data) + 1, bool)
+    separates = np.zeros(256, bool)
+    separates[list(separators)] = True
+    gap = np.ones(len(data) + 2, bool)
+    gap[1:-1] = separates[data]
+    fresh = np.zeros(len(data) + 1, bool)  # a text begins
     fresh[bounds] = True
-    start = np.flatnonzero(~inner[1:-1] & (inner[:-2] | fresh[:-1]))
-    end = np.flatnonzero(~inner[1:-1] & (inner[2:] | fresh[1:])) + 1
+    start = np.flatnonzero(~gap[1:-1] & (gap[:-2] | fresh[:-1]))
+    end = np.flatnonzero(~gap[1:-1] & (gap[2:] | fresh[1:])) + 1
     return Words(data, start, end, np.searchsorted(bounds, start, "right") - 1, len(texts))
 
 
