@@ -15,7 +15,7 @@ MAX_LISTS = 4_096
 BLOCK_MEMBERS = 4_096
 BLOCK_QUERIES = 16_384
 
-Probe = Callable[[np.ndarray], np.ndarray]
+Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def usable(column: str = "embedding"):
@@ -64,13 +64,14 @@ def k_means(points: np.ndarray, k: int, rounds: int = 8, seed: int = 11) -> np.n
 def spread_over_lists(vectors: DataFrame, centers: np.ndarray, probe: Probe, view: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """File vectors in inverted lists and send queries to the lists they probe.
 
-    Takes ``id, embedding, weight, held, asks``: a held vector is a member of its nearest center's list,
-    an asking one goes to every list for which ``probe`` (rows x lists) is true. Both look at vectors
+    Takes ``id, embedding, value, held, asks``, where ``value`` is a number that travels with the vector.
+    A held vector is a member of its nearest center's list. An asking one goes to every list for which
+    ``probe``, called with vectors and their values, is true (rows x lists). Both look at vectors
     through ``view``, such as their directions; the rows carry the vectors as they are. Long lists are cut
     into blocks of members and blocks of queries, each pair of which meets in one group, so a group
     named by ``list, part, slice`` stays small however uneven the lists are.
     """
-    schema = "list int, part int, slice int, member boolean, id long, weight long, embedding array<float>"
+    schema = "list int, part int, slice int, member boolean, id long, value double, embedding array<float>"
     lists = len(centers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,8 @@ def spread_over_lists(vectors: DataFrame, centers: np.ndarray, probe: Probe, vie
             held, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("held", "asks"))
             points = view(matrix(batch.column("embedding")))
             members += np.bincount(nearest(points[held], centers), minlength=lists)
-            queries += probe(points[asks]).sum(axis=0)
+            if asks.any():
+                queries += probe(points[asks], batch.column("value").to_numpy()[asks]).sum(axis=0)
         yield pa.record_batch([pa.array(range(lists), pa.int32()), members, queries], names=["list", "members", "queries"])
 
     counted = vectors.mapInArrow(count, "list int, members long, queries long").groupBy("list").sum("members", "queries").collect()
@@ -96,7 +98,8 @@ def spread_over_lists(vectors: DataFrame, centers: np.ndarray, probe: Probe, vie
                 points, ids = view(matrix(batch.column("embedding"))), batch.column("id").to_numpy()
                 spot = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
                 own = nearest(points[held], centers)
-                asking, probed = np.nonzero(probe(points[asks]))
+                values = batch.column("value").to_numpy()[asks]
+                asking, probed = np.nonzero(probe(points[asks], values)) if len(asks) else (asks, asks)
                 for member, rows, where, fixed, copies in (
                     (True, held, own, parts, slices),
                     (False, asks[asking], probed, slices, parts),
@@ -106,12 +109,12 @@ def spread_over_lists(vectors: DataFrame, centers: np.ndarray, probe: Probe, vie
                     each = np.arange(len(rows)) - np.repeat(np.cumsum(times) - times, times)
                     mine = spot[rows] % fixed[where]
                     part, slice_ = (mine, each) if member else (each, mine)
-                    kept = batch.select(["id", "weight", "embedding"]).take(pa.array(rows))
+                    kept = batch.select(["id", "value", "embedding"]).take(pa.array(rows))
                     numbers = [pa.array(x, pa.int32()) for x in (where, part, slice_)]
                     flags = pa.array(np.full(len(rows), member))
                     yield pa.record_batch(
                         [*numbers, flags, *kept.columns],
-                        names=["list", "part", "slice", "member", "id", "weight", "embedding"],
+                        names=["list", "part", "slice", "member", "id", "value", "embedding"],
                     )
 
     return vectors.mapInArrow(place, schema)
