@@ -8,6 +8,8 @@ implausible, and only the survivors are scored in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 from tessera.llm import vectors as V
 from tessera.session import ensure_checkpoint_dir
 
-BLOCK_DIMENSIONS = 8
-TEST_WIDTH = 2.1  # standard widths a partial distance may exceed its bound before a member is dropped
-MISSED_SHARE = 0.03  # of the expected hits, how many the lists not probed may hold
+FIRST_DIMENSIONS = 32
+BLOCK_DIMENSIONS = 16
+TEST_WIDTH = 2.33  # standard deviations a partial distance may lie above its bound: 1% of true neighbours fail a test
+MISSED_SHARE = 0.05  # of the expected hits, how many the lists not probed may hold
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:
@@ -33,6 +36,11 @@ def _tail(z: np.ndarray) -> np.ndarray:
     return np.where(z > 0, upper, 1 - upper)
 
 
+def _allowance(read: int, size: int) -> float:
+    """How far above the full squared distance one scaled up from ``read`` of ``size`` dimensions may lie."""
+    return 1 + TEST_WIDTH * np.sqrt(2 / read * (1 - read / size)) + 1e-9
+
+
 def _bounds(queries: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
     """For each query a product that its ``k`` true neighbours exceed, from sampled vectors.
 
@@ -46,20 +54,25 @@ def _bounds(queries: np.ndarray, seen: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate([np.empty(0), *parts])
 
 
-def _scan(query: np.ndarray, members: np.ndarray, norms: np.ndarray, bound: float) -> np.ndarray:
-    """Members whose product with the query may reach ``bound``, after the tests on rotated blocks."""
-    alive, partial, size = np.arange(len(members)), np.zeros(len(members)), members.shape[1]
-    if not np.isfinite(bound):
-        return alive
-    most = query @ query + norms - 2 * bound  # the squared distance at which a member's product equals the bound
-    for at in range(0, size, BLOCK_DIMENSIONS):
-        block = members[alive, at : at + BLOCK_DIMENSIONS] - query[at : at + BLOCK_DIMENSIONS]
-        partial = partial + np.einsum("ij,ij->i", block, block)
-        read = min(at + BLOCK_DIMENSIONS, size)
-        width = (1 + TEST_WIDTH / np.sqrt(read)) ** 2 if read < size else 1 + 1e-9
-        stays = partial * (size / read) <= np.maximum(most[alive], 0) * width + 1e-9
-        alive, partial = alive[stays], partial[stays]
-    return alive
+def _scan(queries: np.ndarray, members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, member) whose product may reach the query's bound, after the tests on rotated blocks."""
+    size = members.shape[1]
+    # The squared distance at which a pair's product equals the bound.
+    most = (queries**2).sum(axis=1)[:, None] + (members**2).sum(axis=1) - 2 * bounds[:, None]
+    most = np.where(np.isnan(most), np.inf, np.maximum(most, 0)) + 1e-9
+    read = min(FIRST_DIMENSIONS, size)
+    a, b = queries[:, :read], members[:, :read]
+    partial = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
+    query, member = np.nonzero(partial * (size / read) <= most * _allowance(read, size))
+    partial, most = partial[query, member], most[query, member]
+    while read < size:
+        block = slice(read, read + BLOCK_DIMENSIONS)
+        apart = queries[query, block] - members[member, block]
+        partial = partial + np.einsum("ij,ij->i", apart, apart)
+        read = min(block.stop, size)
+        stays = partial * (size / read) <= most * _allowance(read, size)
+        query, member, partial, most = query[stays], member[stays], partial[stays], most[stays]
+    return query, member
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -86,7 +99,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     both = held.select("id", "embedding", F.lit(True).alias("held")).unionByName(
         queries.dropDuplicates(["id"]).select("id", "embedding", F.lit(False).alias("held"))
     )
-    both = both.withColumns({"weight": F.lit(1).cast("long"), "asks": ~F.col("held")}).checkpoint()
+    both = both.withColumn("asks", ~F.col("held")).checkpoint()
     total = both.where("held").count()
     schema = "query_id long, rank int, vec_id long, score double"
     if not total:
@@ -102,11 +115,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     members = np.bincount(own, minlength=len(centers))
     spread = np.sqrt(spread / np.maximum(members, 1) / size) + 1e-9
 
-    def probe(points: np.ndarray) -> np.ndarray:
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asks, values = np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False)), np.zeros(batch.num_rows)
+            if len(asks):
+                values[asks] = _bounds(V.matrix(batch.column("embedding").take(pa.array(asks))) @ turn, seen, k)
+            yield batch.append_column("value", pa.array(values))
+
+    def probe(points: np.ndarray, bound: np.ndarray) -> np.ndarray:
         """The fewest lists expected to hold all but a small share of the products above the sample's bound."""
-        if not len(points):
-            return np.zeros((0, len(centers)), bool)
-        bound = _bounds(points, seen, k)
         if not np.isfinite(bound).all():
             return np.ones((len(points), len(centers)), bool)
         lengths = np.linalg.norm(points, axis=1)[:, None]
@@ -122,19 +139,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         member = table.column("member").to_numpy()
         points, ids = V.matrix(table.column("embedding")), table.column("id").to_numpy()
         held, asks = np.flatnonzero(member), np.flatnonzero(~member)
-        held = held[np.argsort(ids[held], kind="stable")]
         turned, found = points @ turn, []
-        inside, norms = turned[held], (turned[held] ** 2).sum(axis=1)
-        for query, bound in zip(asks, _bounds(turned[asks], seen, k)):
-            near = held[_scan(turned[query], inside, norms, bound)]
-            near = near[ids[near] != ids[query]]
-            scores = np.einsum("ij,j->i", points[near], points[query])
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), ids[query]), ids[near[best]], scores[best]))
+        bounds = table.column("value").to_numpy()[asks]
+        for at in range(0, len(asks), 128):
+            some = asks[at : at + 128]
+            query, near = _scan(turned[some], turned[held], bounds[at : at + 128])
+            query, near = some[query], held[near]
+            other = ids[query] != ids[near]
+            query, near = query[other], near[other]
+            scores = np.einsum("ij,ij->i", points[query], points[near])
+            order = np.lexsort((ids[near], -scores, query))
+            query, near, scores = query[order], near[order], scores[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            found.append((ids[query[best]], ids[near[best]], scores[best]))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, t) for t in (np.int64, np.int64, np.float64)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    filed = V.spread_over_lists(both, centers, probe, lambda points: points @ turn)
+    bounded = both.mapInArrow(bound, "id long, embedding array<float>, held boolean, asks boolean, value double")
+    filed = V.spread_over_lists(bounded, centers, probe, lambda points: points @ turn)
     found = filed.groupBy("list", "part", "slice").applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
