@@ -56,8 +56,9 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _radii(max_distance: int) -> list[int]:
     """Ball sizes such that fingerprints apart by more in every segment exceed the distance."""
-    spare = max_distance + 1 - len(SEGMENT_BITS)
-    return [spare // 2 + spare % 2, spare // 2, 0] if spare >= 0 else [0, 0, 0]
+    count = len(SEGMENT_BITS)
+    spare = max(0, max_distance + 1 - count)
+    return [(spare + count - 1 - i) // count for i in range(count)]
 
 
 def _filed(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -66,12 +67,10 @@ def _filed(prints: DataFrame, max_distance: int) -> DataFrame:
     for segment, (bits, radius) in enumerate(zip(SEGMENT_BITS, _radii(max_distance))):
         value = F.shiftrightunsigned("fingerprint", shift).bitwiseAND((1 << bits) - 1)
         masks = [sum(1 << i for i in flips) for r in range(radius + 1) for flips in itertools.combinations(range(bits), r)]
-        keys += [
-            F.struct((value.bitwiseXOR(F.lit(mask).cast("long")) * 4 + segment).alias("key"), F.lit(mask == 0).alias("own"))
-            for mask in masks
-        ]
+        ball = F.array(*[F.lit(mask).cast("long") for mask in masks])
+        keys.append(F.transform(ball, lambda mask: F.struct((value.bitwiseXOR(mask) * 4 + segment).alias("key"), (mask == 0).alias("own"))))
         shift += bits
-    return prints.select("fingerprint", F.explode(F.array(*keys)).alias("k")).select("k.key", "k.own", "fingerprint")
+    return prints.select("fingerprint", F.explode(F.concat(*keys)).alias("k")).select("k.key", "k.own", "fingerprint")
 
 
 def _walk(prints: np.ndarray, own: np.ndarray, max_distance: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
