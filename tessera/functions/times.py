@@ -6,6 +6,8 @@ from epoch microseconds and cutoff texts carry an explicit UTC offset.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def utc_day(ts: Column | str) -> Column:
 
 def utc_instant(text: str) -> Column:
     """A timestamp literal read as UTC whatever the session time zone, e.g.
-    ``utc_instant("2026-04-30 23:59:59.999999")``."""
+    ``utc_instant("2026-04-30 23:59:59.999999")``; a UTC offset at its end is respected."""
     stamp = text.strip().replace(" ", "T", 1)
-    if not stamp.endswith("Z") and "+" not in stamp[10:]:
+    if not re.search(r"(Z|[+-]\d{2}:?\d{2})$", stamp[10:]):
         stamp += "Z"
     return F.lit(stamp).cast("timestamp")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.picks import pick_aggregate, unpack_ts, unpack_value
+from tessera.session import ensure_checkpoint_dir
 
 CELL_KEYS = ["kind", "customer_id", "product_id", "signal_id"]
 PAIR_KEYS = ["customer_id", "product_id"]
@@ -94,12 +95,10 @@ def conflicting_cells(signals: DataFrame) -> DataFrame:
 def dedupe_documents(signals: DataFrame, keys=("kind", "doc_id")) -> DataFrame:
     """One row per document with ``copies``, the number of times it was stored.
 
-    Copies of a document are identical, so any copy's fields stand for the document.
+    Copies of a document are equal in every column, so grouping by all of them counts the copies.
     """
     others = [c for c in signals.columns if c not in keys]
-    return signals.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
-    )
+    return signals.groupBy(*keys, *others).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def distinct_documents(signals: DataFrame) -> DataFrame:
@@ -118,13 +117,17 @@ def cell_history(signals: DataFrame, partitions: int | None = None) -> DataFrame
     and its order, so a cell with very many documents spans several partitions; numbering
     and predecessors are computed per (partition, cell), and the carry-over between the
     partitions of one cell comes from a summary with one row per (partition, cell): a cell
-    has at most one summary row per partition, however many documents it holds.
+    has at most one summary row per partition, however many documents it holds. The partitioned
+    rows are stored in the checkpoint folder first, so the summary and the rows see the same
+    partitions.
     """
+    ensure_checkpoint_dir(signals.sparkSession)
     docs = distinct_documents(complete_cells(signals))
     order = [F.col("ts").asc_nulls_last(), F.col("signal_value").asc_nulls_last(), F.col("doc_id").asc()]
     ranged = (
         docs.repartitionByRange(*([partitions] if partitions else []), *[F.col(k).asc() for k in CELL_KEYS], *order)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     local = Window.partitionBy("_part", *CELL_KEYS).orderBy(*order)
     numbered = ranged.withColumns(

@@ -1,15 +1,13 @@
-"""Joins of wide signal tables on the pair key, and the bounded pair grid.
+"""Joins of wide signal tables on the pair key, and the pair grid.
 
 Every join type the matrix job names is a plain Spark equi-join on both pair keys; the join
-algorithm is left to the optimizer and adaptive execution. The pair grid is the one
-Cartesian product: it is built only when one side is proven small, and that side is
-broadcast, so the grid's work is spread over the other side's partitions.
+algorithm is left to the optimizer and adaptive execution. The pair grid is the one Cartesian
+product, for callers that want every admitted pair; the training matrix never needs it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tessera.operators.cells import PAIR_KEYS
 
@@ -26,9 +24,6 @@ JOIN_TYPES = {
     "left_anti": "left_anti",
 }
 
-# Largest entity side the pair grid broadcasts.
-MAX_GRID_SIDE = 100_000
-
 
 def join_pairs(left: DataFrame, right: DataFrame, how: str = "inner", keys=PAIR_KEYS) -> DataFrame:
     """Join two pair-keyed tables on ``keys``, keeping one copy of the keys.
@@ -41,19 +36,6 @@ def join_pairs(left: DataFrame, right: DataFrame, how: str = "inner", keys=PAIR_
     return left.join(right, list(keys), JOIN_TYPES[how])
 
 
-def pair_grid(customers: DataFrame, products: DataFrame, max_side: int = MAX_GRID_SIDE) -> DataFrame:
-    """Every customer with every product.
-
-    One side must hold at most ``max_side`` rows; that side is broadcast and the other side
-    stays partitioned, so the grid grows with the large side only. Grids of two large sides
-    are refused: the training matrix never needs them, as it starts from observed pairs.
-    """
-    n_customers = customers.limit(max_side + 1).count()
-    if n_customers <= max_side:
-        return products.crossJoin(F.broadcast(customers)).select(*customers.columns, *products.columns)
-    n_products = products.limit(max_side + 1).count()
-    if n_products <= max_side:
-        return customers.crossJoin(F.broadcast(products))
-    raise ValueError(
-        f"pair grid refused: both sides exceed {max_side} rows; restrict one side with a condition"
-    )
+def pair_grid(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every customer with every product. The result has as many rows as both counts multiplied."""
+    return customers.crossJoin(products)

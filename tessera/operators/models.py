@@ -1,7 +1,7 @@
 """Models trained on the training matrix with Spark MLlib.
 
-The purchase classifier is a regularised logistic regression over the standardised feature
-columns. A missing feature is encoded as a zero plus a missing-indicator column, so absence
+The purchase classifier is a regularised logistic regression over the feature columns,
+which it standardises itself. A missing feature is encoded as a zero plus a missing-indicator column, so absence
 carries its own weight. Training is a few distributed aggregation passes per iteration, so it
 scales with the number of examples without collecting them. Product recommendations come
 from implicit-feedback ALS over the customer-product signal matrix.
@@ -9,9 +9,11 @@ from implicit-feedback ALS over the customer-product signal matrix.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -51,9 +53,8 @@ def train_purchase_classifier(examples: DataFrame) -> PipelineModel:
     """Fit the classifier on ``examples`` (matrix rows with a 0/1 ``label``)."""
     rows, inputs = feature_inputs(examples)
     assembler = VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="_features", outputCol="_scaled", withMean=False, withStd=True)
-    classifier = LogisticRegression(featuresCol="_scaled", labelCol="_label", regParam=REGULARISATION)
-    pipeline = Pipeline(stages=[assembler, scaler, classifier])
+    classifier = LogisticRegression(featuresCol="_features", labelCol="_label", regParam=REGULARISATION)
+    pipeline = Pipeline(stages=[assembler, classifier])
     return pipeline.fit(rows.withColumn("_label", F.col("label").cast("double")))
 
 
@@ -84,19 +85,28 @@ def fit_recommender(ratings: DataFrame, rank: int = 16, iterations: int = 20, ch
     return als.fit(ratings)
 
 
-def unseen_top(model, ratings: DataFrame, count: int = 10) -> DataFrame:
-    """Top ``count`` products per customer that the customer has no rating for.
+def candidates(model, ratings: DataFrame, count: int = 10) -> DataFrame:
+    """Enough top products of each customer that ``count`` remain once the seen ones are removed.
 
-    Each customer is asked for ``count`` plus the largest number of products any customer has
-    seen, so after removing a customer's seen products at least ``count`` remain whenever the
-    catalogue has them: the result is exact, not capped.
+    Customers are taken in bands by how many products they have seen, each band twice as wide as the
+    one before, so a very busy customer does not make all others' lists longer.
     """
-    widest = ratings.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    candidates = model.recommendForAllUsers(count + int(widest)).select(
-        "customer_id", F.explode("recommendations").alias("r")
-    ).select("customer_id", F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("score"))
-    unseen = candidates.join(ratings.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    # Each customer has at most count + widest candidates, a bound set by the catalogue size.
+    band = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
+    banded = ratings.groupBy("customer_id").agg(band.alias("band"))
+    parts = [
+        model.recommendForUserSubset(banded.where(F.col("band") == row.band), count + 2**row.band)
+        for row in banded.select("band").distinct().orderBy("band").collect()
+    ]
+    lists = reduce(DataFrame.unionByName, parts) if parts else model.recommendForAllUsers(count)
+    return lists.select("customer_id", F.explode("recommendations").alias("r")).select(
+        "customer_id", F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("score")
+    )
+
+
+def unseen_top(model, ratings: DataFrame, count: int = 10) -> DataFrame:
+    """Top ``count`` products per customer that the customer has no rating for, as if every
+    unseen product were scored."""
+    unseen = candidates(model, ratings, count).join(ratings.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
     return unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 

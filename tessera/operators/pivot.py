@@ -3,7 +3,7 @@
 Columns are given up front (the listed ids), so the output schema is stable and the pivot is
 a single hash aggregate of conditional ``max`` expressions grouped by pair, combined map-side
 before the shuffle. ``discover_signal_columns`` finds the ids present in the data for the
-schema-on-read form; it returns a bounded, small list.
+schema-on-read form.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from tessera.operators.cells import PAIR_KEYS
 from tessera.sources.schemas import KINDS, SignalKind
 
-# Spark's own limit on discovered pivot values; a wider discovery is refused, not truncated.
-MAX_DISCOVERED_COLUMNS = 10_000
-
 ColumnSpec = Sequence[tuple[str, int, str]]  # (kind, signal id, column name)
 
 
@@ -58,17 +55,19 @@ def discover_signal_columns(signals: DataFrame, kinds: Iterable[SignalKind] = KI
     """Every non-null signal id in the data as ``(kind, id, kind_id)``, kinds in the given
     order and columns within a kind in string order (``feature_10`` before ``feature_2``).
 
-    Only the distinct ids reach the driver. More than ``MAX_DISCOVERED_COLUMNS`` is an error.
+    Only the distinct ids reach the driver. More than ``spark.sql.pivotMaxValues`` is an error, as it
+    is for Spark's own pivot.
     """
+    most = int(signals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     order = {kind.name: n for n, kind in enumerate(kinds)}
     ids = (
         signals.where(F.col("signal_id").isNotNull() & F.col("kind").isin(list(order)))
         .select("kind", "signal_id")
         .distinct()
-        .limit(MAX_DISCOVERED_COLUMNS + 1)
+        .limit(most + 1)
         .collect()
     )
-    if len(ids) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"more than {MAX_DISCOVERED_COLUMNS} signal ids; pass the ids to keep instead")
+    if len(ids) > most:
+        raise ValueError(f"more than {most} signal ids (spark.sql.pivotMaxValues); pass the ids to keep instead")
     named = [(r["kind"], r["signal_id"], f"{r['kind']}_{r['signal_id']}") for r in ids]
     return sorted(named, key=lambda t: (order[t[0]], t[2].encode("utf-8")))

@@ -1,11 +1,7 @@
-"""Approximate distinct counts that stay within a relative error bound for every group.
+"""Approximate distinct counts per group from one pass of mergeable sketches.
 
-HyperLogLog++ estimates large counts to about its relative standard deviation, but at very
-small counts a single register collision is already a large relative error (11 for 12). So
-groups are first estimated with the sketch; groups whose estimate is under
-``EXACT_BELOW`` are then counted exactly. That exact pass only touches the rows of small
-groups, whose total is at most ``EXACT_BELOW`` distinct values per small group, so its cost
-stays a fraction of the sketch pass and never involves a hot group.
+A theta sketch keeps the smallest hashes it has seen. It is exact while a group has fewer distinct
+values than it keeps, and within about 1% beyond, so small and large groups share one plan.
 """
 
 from __future__ import annotations
@@ -15,28 +11,14 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++ (1% keeps estimates well inside 5%).
-APPROX_RSD = 0.01
+# A sketch keeps up to 2**14 hashes.
+LOG_KEPT_HASHES = 14
 
-# Estimates below this are replaced by exact counts.
-EXACT_BELOW = 2_000
 
-
-def approx_distinct(
-    df: DataFrame, groups: Sequence[str], values: Sequence[str], name: str, rsd: float = APPROX_RSD
-) -> DataFrame:
+def approx_distinct(df: DataFrame, groups: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
     """Per group of ``groups``: an estimate of the distinct non-null tuples of ``values``, as a
-    double column ``name``. Exact when the estimate is small."""
-    tuple_hash = F.xxhash64(*values) if len(values) > 1 else F.col(values[0])
+    double column ``name``."""
+    value = F.xxhash64(*values) if len(values) > 1 else F.col(values[0])
     present = df.where(F.expr(" AND ".join(f"`{v}` IS NOT NULL" for v in values)))
-    estimates = present.groupBy(*groups).agg(F.approx_count_distinct(tuple_hash, rsd).alias("_estimate"))
-    small = estimates.where(F.col("_estimate") < EXACT_BELOW).select(*groups)
-    exact = (
-        present.join(small, list(groups), "left_semi")
-        .select(*groups, *values)
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = estimates.join(exact, list(groups), "left")
-    return joined.select(*groups, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias(name))
+    sketches = present.groupBy(*groups).agg(F.theta_sketch_agg(value, LOG_KEPT_HASHES).alias("_sketch"))
+    return sketches.select(*groups, F.theta_sketch_estimate("_sketch").cast("double").alias(name))

@@ -155,7 +155,8 @@ def late_arrivals(
     maximum within each block. No task holds more than one block.
 
     Output: ``kind, doc_id, ts, arrival`` (position in the feed), ``newest_before`` (latest
-    timestamp already arrived) and ``late_hours``; each document once, at its first arrival.
+    timestamp already arrived) and ``late_hours``; a document
+    is judged by its first arrival alone, whatever copies follow.
     """
     frames = [
         read_signals(spark, tables, kind, position=True).select(
@@ -182,8 +183,8 @@ def late_arrivals(
         "newest_before", F.greatest(F.max("ts").over(within), F.col("_carried"))
     )
     late_hours = (F.unix_micros("newest_before") - F.unix_micros("ts")) / F.lit(3_600_000_000.0)
-    late = running.withColumn("late_hours", late_hours).where(F.col("late_hours") > late_after_hours)
-    first = late.groupBy("kind", "doc_id").agg(
+    first = running.withColumn("late_hours", late_hours).groupBy("kind", "doc_id").agg(
         F.min_by(F.struct("ts", "arrival", "newest_before", "late_hours"), "arrival").alias("r")
     )
-    return first.select("kind", "doc_id", "r.ts", "r.arrival", "r.newest_before", "r.late_hours")
+    late = first.where(F.col("r.late_hours") > late_after_hours)
+    return late.select("kind", "doc_id", "r.ts", "r.arrival", "r.newest_before", "r.late_hours")

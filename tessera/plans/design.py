@@ -26,47 +26,47 @@ from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import numbered_entities, read_customers, read_designs, read_products
 from tessera.sources.schemas import IDENTITY_COLUMNS
 
-# Most fetch requests a design table may hold; each becomes expressions in one plan.
-MAX_FETCH_REQUESTS = 1_000
-
 # The fetch whose grid includes pairs without signals, and the fetch exported as CSV.
 SCORING_FETCH = "vip_segment"
 CSV_FETCH = "customer_product.csv"
 
 
-def fetch_requests(spark: SparkSession, tables: SourceSet | str, fetch_name: str | None = None) -> list[Row]:
-    """The design's fetch requests (one, when ``fetch_name`` is given), bounded in number."""
+def fetch_requests(
+    spark: SparkSession, tables: SourceSet | str, fetch_name: str | None = None, design_path: str | None = None
+) -> list[Row]:
+    """The stored fetch requests, or only that of one name or those of one design."""
     designs = read_designs(spark, tables)
-    if fetch_name is not None:
-        designs = designs.where(F.col("fetch_name") == fetch_name)
-    rows = designs.limit(MAX_FETCH_REQUESTS + 1).collect()
-    if len(rows) > MAX_FETCH_REQUESTS:
-        raise ValueError(f"more than {MAX_FETCH_REQUESTS} fetch requests in the design table")
-    if fetch_name is not None and not rows:
-        raise ValueError(f"no fetch request named {fetch_name!r}")
+    for column, wanted in (("fetch_name", fetch_name), ("design_path", design_path)):
+        if wanted is not None:
+            designs = designs.where(F.col(column) == wanted)
+    rows = designs.collect()
+    if not rows and (fetch_name is not None or design_path is not None):
+        raise ValueError(f"no fetch request with name {fetch_name!r} and design path {design_path!r}")
     return rows
 
 
 def admitted(entities: DataFrame, role: str, requests: list[Row]) -> DataFrame:
-    """Entities tagged with each ``fetch_name`` whose condition admits them; an entity
-    admitted by several requests appears once per request.
+    """Entities that some request admits, with ``<role>_fetches``, the names of those that do.
 
     The disjunction of all conditions is applied first as a plain filter, so conditions on
     stored fields reach the scan and entities no request admits are never read.
     """
-    field = "row_condition" if role == "customer" else "column_condition"
+    field, fetches = "row_condition" if role == "customer" else "column_condition", f"{role}_fetches"
     conditions = [sql_condition(r[field]) for r in requests]
     if not conditions:
-        return entities.where(F.lit(False)).withColumn("fetch_name", F.lit(None).cast("string"))
+        return entities.where(F.lit(False)).withColumn(fetches, F.array().cast("array<string>"))
     if all(r[field] is not None and r[field].strip() for r in requests):
         entities = entities.where(reduce(or_, [sql_filter(r[field]) for r in requests]))
-    tags = F.array(*[F.when(c, F.lit(r["fetch_name"])) for c, r in zip(conditions, requests)])
-    return entities.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("fetch_name"))
+    names = F.array(*[F.when(c, F.lit(r["fetch_name"])) for c, r in zip(conditions, requests)])
+    return entities.withColumn(fetches, F.filter(names, lambda n: n.isNotNull())).where(F.size(fetches) > 0)
 
 
 def build_design_matrices(spark: SparkSession, tables: SourceSet | str, requests: list[Row]) -> DataFrame:
     """Matrix rows of every fetch request, tagged with ``fetch_name``: the training-matrix
-    rows whose customer and product the request admits."""
+    rows whose customer and product the request admits.
+
+    A wide row is copied per request only at the end, when both of its sides are known to be
+    admitted."""
     tables = SourceSet.coerce(tables)
     columns = listed_columns()
     names = [name for _, _, name in columns]
@@ -74,23 +74,29 @@ def build_design_matrices(spark: SparkSession, tables: SourceSet | str, requests
     customers = numbered_entities(admitted(read_customers(spark, tables), "customer", requests), "customer")
     products = numbered_entities(admitted(read_products(spark, tables), "product", requests), "product")
     numbered = wide.withColumnsRenamed({"customer_id": "customer_number", "product_id": "product_number"})
-    matched = numbered.join(customers, "customer_number").join(products, ["product_number", "fetch_name"])
-    return matched.select("fetch_name", *IDENTITY_COLUMNS, *names)
+    matched = numbered.join(customers, "customer_number").join(products, "product_number")
+    fetch = F.explode(F.array_intersect("customer_fetches", "product_fetches")).alias("fetch_name")
+    return matched.select(fetch, *IDENTITY_COLUMNS, *names)
+
+
+def write_design_matrices(spark: SparkSession, tables: SourceSet | str, requests: list[Row]) -> DataFrame:
+    """The requests' matrices, written as one folder per ``fetch_name`` and returned read back.
+    Rows are dealt by request before the write, so a folder gets few files, large ones split."""
+    matrices = build_design_matrices(spark, tables, requests)
+    dealt = matrices.hint("rebalance", "fetch_name")
+    path = write_parquet(dealt, work_dir(spark, "design_matrices"), partition_by=["fetch_name"])
+    return spark.read.schema(matrices.schema).parquet(path).select(*matrices.columns)
 
 
-def matrix_from_design(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
-    """One training matrix per fetch request, written as one folder per ``fetch_name`` and
-    returned read back."""
-    matrices = build_design_matrices(spark, tables, fetch_requests(spark, tables))
-    path = write_parquet(matrices, work_dir(spark, "design_matrices"), partition_by=["fetch_name"])
-    back = spark.read.schema(matrices.schema).parquet(path)
-    return back.select(*matrices.columns)
+def matrix_from_design(spark: SparkSession, tables: SourceSet | str, design_path: str | None = None) -> DataFrame:
+    """One training matrix per fetch request, of one design or of all."""
+    return write_design_matrices(spark, tables, fetch_requests(spark, tables, design_path=design_path))
 
 
 def _admitted_sides(spark, tables, fetch_name):
     requests = fetch_requests(spark, tables, fetch_name)
-    customers = admitted(read_customers(spark, tables), "customer", requests).drop("fetch_name")
-    products = admitted(read_products(spark, tables), "product", requests).drop("fetch_name")
+    customers = admitted(read_customers(spark, tables), "customer", requests).drop("customer_fetches")
+    products = admitted(read_products(spark, tables), "product", requests).drop("product_fetches")
     return customers, products
 
 

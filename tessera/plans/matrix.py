@@ -90,21 +90,13 @@ def build_training_matrix(
     columns: ColumnSpec | None = None,
     as_of=None,
     kinds: Sequence[SignalKind] = KINDS,
-    keep_empty: bool = False,
 ) -> DataFrame:
     """The training matrix: ``customer_id, customer_name, product_id, product_name`` (keys
     and names as stored) then one int column per listed signal id, for every matched pair
     with at least one non-null value. Zero is a value.
-
-    ``keep_empty`` returns every customer with every product instead, nulls where nothing
-    matched; it needs one entity table small enough for ``pair_grid``.
     """
     tables = SourceSet.coerce(tables)
     columns = listed_columns(kinds) if columns is None else columns
-    if keep_empty:
-        return build_matrix_with_empty_pairs(
-            spark, tables, read_customers(spark, tables), read_products(spark, tables), pick, columns, as_of
-        )
     names = [name for _, _, name in columns]
     wide = wide_signals(spark, tables, columns, pick, as_of, kinds).where(any_not_null(names))
     matrix = attach_entities(wide, read_customers(spark, tables), read_products(spark, tables))
@@ -129,7 +121,7 @@ def build_matrix_with_empty_pairs(
     as_of=None,
 ) -> DataFrame:
     """Every given customer with every given product, with signal values where present and
-    nulls elsewhere (a scoring grid). One side must be small; see ``pair_grid``."""
+    nulls elsewhere (a scoring grid), for entities already narrowed to those to score."""
     columns = listed_columns() if columns is None else columns
     names = [name for _, _, name in columns]
     grid = pair_grid(customers, products)

@@ -17,16 +17,36 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Source:
-    """One readable collection."""
+    """One readable collection.
+
+    ``fields`` maps declared field names to the names they are stored under where these differ, such
+    as ``{"customer_id": "1", "product_id": "2"}``.
+    """
 
     format: str = "parquet"
     path: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    fields: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Batch read with the declared ``schema`` imposed; nothing is inferred."""
-        reader = spark.read.format(self.format).schema(schema).options(**dict(self.options))
-        return reader.load(self.path) if self.path else reader.load()
+        """Batch read with the declared ``schema`` imposed; nothing is inferred.
+
+        Files that carry their own schema are checked: one that lacks a named stored field fails the
+        read, where it would otherwise give nulls."""
+        reader = spark.read.format(self.format).options(**dict(self.options))
+        if self.fields and self.path and self.format in ("parquet", "orc"):
+            lacking = set(self.fields.values()) - set(reader.load(self.path).columns)
+            if lacking:
+                raise ValueError(f"{self.path} has no field {sorted(lacking)}")
+        reader = reader.schema(self.stored_schema(schema))
+        return self._declared(reader.load(self.path) if self.path else reader.load())
+
+    def stored_schema(self, schema: T.StructType) -> T.StructType:
+        """The declared schema under the stored names."""
+        return T.StructType([T.StructField(self.fields.get(f.name, f.name), f.dataType, f.nullable) for f in schema])
+
+    def _declared(self, df: DataFrame) -> DataFrame:
+        return df.withColumnsRenamed({stored: name for name, stored in self.fields.items()})
 
     def read_stream(
         self, spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -37,15 +57,15 @@ class Source:
         its folder and admits only that file name, so new files dropped beside it by other
         feeds are not mixed in.
         """
-        reader = spark.readStream.format(self.format).schema(schema).options(**dict(self.options))
+        reader = spark.readStream.format(self.format).schema(self.stored_schema(schema)).options(**dict(self.options))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         if not self.path:
-            return reader.load()
+            return self._declared(reader.load())
         if _is_file(spark, self.path):
             folder, _, name = self.path.rstrip("/").rpartition("/")
-            return reader.option("pathGlobFilter", name).load(folder)
-        return reader.load(self.path)
+            return self._declared(reader.option("pathGlobFilter", name).load(folder))
+        return self._declared(reader.load(self.path))
 
     def with_options(self, **options: str) -> "Source":
         return replace(self, options={**dict(self.options), **options})
@@ -58,15 +78,16 @@ class Source:
         collection: str,
         pipeline: str | None = None,
         format: str = "mongodb",
+        fields: Mapping[str, str] | None = None,
         **options: str,
     ) -> "Source":
         """A collection read through the MongoDB Spark connector (its jar must be on the
         classpath). ``pipeline`` is an aggregation pipeline the store runs before sending
-        documents, passed through unparsed."""
+        documents, passed through unparsed. ``fields`` names stored fields, see the class."""
         opts = {"connection.uri": uri, "database": database, "collection": collection, **options}
         if pipeline:
             opts["aggregation.pipeline"] = pipeline
-        return cls(format=format, options=opts)
+        return cls(format=format, options=opts, fields=fields or {})
 
     @classmethod
     def graph_store(

@@ -9,10 +9,13 @@ instead of turning into rows of nulls.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.catalog import Source
 from tessera.sources.schemas import KIND_BY_NAME, SignalKind
 
 LAYOUTS = ("array", "lines")
@@ -35,19 +38,27 @@ def dump_schema(kind: SignalKind) -> T.StructType:
     return T.StructType(fields)
 
 
-def read_signal_dump(spark: SparkSession, path: str, kind: SignalKind | str, layout: str = "array") -> DataFrame:
+def read_signal_dump(
+    spark: SparkSession,
+    path: str,
+    kind: SignalKind | str,
+    layout: str = "array",
+    fields: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Typed signal documents from a dump folder or file: ``doc_id, record_key, customer_id,
     product_id, <kind>_id, <kind>_value, quantity, ts`` (plus ``window_type`` for features).
-    Repeated documents give repeated rows."""
+    Repeated documents give repeated rows. ``fields`` maps declared names to the names the dump uses
+    where these differ, such as ``{"customer_id": "1"}``."""
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {LAYOUTS}")
     kind = KIND_BY_NAME[kind] if isinstance(kind, str) else kind
-    reader = spark.read.schema(dump_schema(kind)).option("mode", "FAILFAST").option(
+    source = Source(fields=fields or {})
+    reader = spark.read.schema(source.stored_schema(dump_schema(kind))).option("mode", "FAILFAST").option(
         "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS][XXX]"
     )
     if layout == "array":
         reader = reader.option("multiLine", "true")
-    df = reader.json(path)
+    df = reader.json(path).withColumnsRenamed({stored: name for name, stored in source.fields.items()})
     columns = [
         F.col("_id.$oid").alias("doc_id"), "record_key", "customer_id", "product_id",
         kind.id_field, kind.value_field, "quantity",

@@ -150,6 +150,7 @@ def test_late_arrivals_flags_documents_stamped_well_before_earlier_arrivals(spar
         ("feature", 1, 10, 113, 1, "2024-01-02 01:00:00", "d3"),
         ("feature", 1, 10, 114, 1, "2024-01-03 01:00:00", "d5"),
         ("feature", 1, 10, 113, 1, "2024-01-02 01:00:00", "d3"),  # a later copy of d3
+        ("feature", 1, 10, 110, 1, "2024-01-01 02:00:00", "d1"),  # a late copy of d1, which was on time
     ]
     folder = write_tables(spark, [("1", "a")], [("10", "p")], [])
     from tessera.sources.schemas import FEATURE
@@ -168,7 +169,7 @@ def test_keep_empty_matrix_covers_every_pair(spark):
     signals = [("feature", 1, 10, 110, 4, "2024-01-01"), ("label", 2, 11, 310, 0, "2024-01-01"),
                ("feature", 3, 10, 110, None, "2024-01-01"), ("feature", 9, 10, 110, 1, "2024-01-01")]
     folder = write_tables(spark, [("1", "a"), ("2", "b"), ("3", "c")], [("10", "p"), ("11", "q")], signals)
-    full = build_training_matrix(spark, folder, keep_empty=True)
+    full = build_matrix_with_empty_pairs(spark, folder, read_customers(spark, folder), read_products(spark, folder))
     assert full.count() == 6
     sparse = {tuple(r) for r in build_training_matrix(spark, folder).collect()}
     value_cols = full.columns[4:]
