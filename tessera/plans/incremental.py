@@ -1,11 +1,9 @@
 """Incremental maintenance of a training matrix table: merge newly arrived signal records into
 an existing matrix instead of rebuilding it.
 
-The matrix lives in keyed tables under one folder (see ``MatrixTables``). A merge updates
-the cells the new records touch and rebuilds only the rows of the pairs they touch. Each
-merge is staged completely under its own name before it replaces any stored bucket, so a
-merge that fails while staging leaves the table unchanged, and rerunning a merge under the
-same name completes it.
+The matrix lives in two tables under one folder (see ``MatrixTables``). A merge adds the cells the
+new records touch and rebuilds only the rows of their pairs. It takes effect at once when it is
+complete; one that fails midway leaves the matrix unchanged and can simply be run again.
 """
 
 from __future__ import annotations
@@ -17,23 +15,11 @@ from tessera.sources.readers import read_customers, read_products
 from tessera.streaming.jobs import MatrixTables, StreamPaths
 
 
-def open_matrix(spark: SparkSession, tables: SourceSet | str, root: str, buckets: int | None = None) -> MatrixTables:
-    """The matrix tables under ``root``, matched against the collections' entities."""
-    tables = SourceSet.coerce(tables)
-    return MatrixTables(spark, StreamPaths(root, buckets), read_customers(spark, tables), read_products(spark, tables))
-
-
-def merge_signals(
-    spark: SparkSession,
-    tables: SourceSet | str,
-    root: str,
-    records: DataFrame,
-    merge_name: str,
-    buckets: int | None = None,
-) -> MatrixTables:
+def merge_signals(spark: SparkSession, tables: SourceSet | str, root: str, records: DataFrame) -> MatrixTables:
     """Merge long-form signal ``records`` (``kind, customer_id, product_id, signal_id,
-    signal_value, ts``) into the matrix under ``root``, creating it on first use. A table
-    keeps the bucket count it was created with."""
-    matrix = open_matrix(spark, tables, root, buckets)
-    matrix.merge(records, merge_name)
+    signal_value, ts``) into the matrix under ``root``, creating it on first use. Merges into one matrix
+    run one after another."""
+    tables = SourceSet.coerce(tables)
+    matrix = MatrixTables(spark, StreamPaths(root), read_customers(spark, tables), read_products(spark, tables))
+    matrix.merge(records)
     return matrix

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import work_dir
-from tessera.sinks.keyed import KeyedTable
 from tessera.sources.catalog import SourceSet
 from tessera.streaming import jobs
 
@@ -15,29 +14,18 @@ def _paths(spark: SparkSession, name: str) -> jobs.StreamPaths:
     return jobs.StreamPaths(work_dir(spark, name))
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A job's output table; a table the stream never had rows for reads as empty."""
-    return KeyedTable(spark, path, []).read(schema=schema)
-
-
-SIGNAL_DOCUMENT_SCHEMA = (
-    "kind string, doc_id string, customer_id int, product_id int, signal_id int, signal_value int, ts timestamp"
-)
-
-
 def stream_signal_ingest(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Each valid signal document once, as kept in the clean table."""
     paths = _paths(spark, "signal_ingest")
     jobs.ingest_signals(spark, tables, paths)
-    return _read(spark, paths.table("clean"), SIGNAL_DOCUMENT_SCHEMA)
+    return jobs.clean_documents(spark, paths).read().drop("day", "batch")
 
 
 def stream_cell_upsert(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Every cell's latest value, as kept in the upserted cell table."""
     paths = _paths(spark, "cell_upsert")
     jobs.upsert_cells(spark, tables, paths)
-    schema = "kind string, customer_id int, product_id int, signal_id int, signal_value int, last_ts timestamp"
-    return _read(spark, paths.table("cells"), schema)
+    return jobs.current_cells(spark, paths)
 
 
 def stream_training_matrix(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
@@ -50,7 +38,7 @@ def stream_daily_signal_counts(spark: SparkSession, tables: SourceSet | str) ->
     """Distinct documents per kind and UTC day, as kept by the streaming counter."""
     paths = _paths(spark, "daily_counts")
     jobs.count_daily_documents(spark, tables, paths)
-    return _read(spark, paths.table("daily_counts"), "kind string, day date, documents bigint")
+    return jobs.daily_counts(spark, paths)
 
 
 def stream_watermarked_counts(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
@@ -64,8 +52,4 @@ def stream_inference_label_join(spark: SparkSession, tables: SourceSet | str) ->
     """Inference documents joined to the purchase labels of the same pair within two weeks."""
     paths = _paths(spark, "inference_label_join")
     jobs.join_inferences_to_labels(spark, tables, paths)
-    schema = (
-        "inference_doc_id string, label_doc_id string, customer_id int, product_id int, inference_id int, "
-        "inference_value int, label_value int, inference_ts timestamp, label_ts timestamp"
-    )
-    return spark.read.schema(schema).parquet(paths.table("matches"))
+    return jobs.matched_inferences(spark, paths)

@@ -4,8 +4,8 @@ Every job reads the signal collections as streams and keeps its progress in a ch
 folder; restarting a job with the same checkpoint and output folders continues where it
 stopped, with no row lost or counted twice:
 
-* keyed outputs are ``KeyedTable`` upserts staged per micro-batch id, so a retried batch
-  applies the same result again (idempotent);
+* foreachBatch outputs are ``BatchTable`` folders named after the micro-batch, so a retried batch
+  replaces itself and an unfinished one is never read;
 * appended outputs use Spark's file sink, whose commit log admits each batch's files once.
 
 Tables are the state: documents seen, current cell values and matrix rows live in the output
@@ -15,9 +15,9 @@ tables themselves. Entity tables are static inputs joined to each micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ from tessera.operators.cells import CELL_KEYS, resolve_cells
 from tessera.operators.entities import flag_known
 from tessera.operators.pivot import listed_columns, pivot_cells
 from tessera.operators.quality import failed_check
-from tessera.sinks.keyed import BUCKET_COLUMN, KeyedTable
+from tessera.sinks.batches import BatchTable, newest_by_key
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import numbered_entities, read_customers, read_products
 from tessera.sources.schemas import IDENTITY_COLUMNS, INFERENCE, KINDS, LABEL, PURCHASE_LABEL_ID
@@ -36,14 +36,18 @@ from tessera.streaming.sources import STREAM_COLUMNS, run_to_end, signal_stream
 PAIR_NUMBERS = ["customer_number", "product_number"]
 
 
+DOCUMENT_COLUMNS = (
+    "kind string, doc_id string, customer_id int, product_id int, signal_id int, signal_value int, ts timestamp"
+)
+CELL_COLUMNS = "kind string, customer_id int, product_id int, signal_id int, signal_value int, ts timestamp"
+DOCUMENT_KEYS = ["kind", "doc_id"]
+
+
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a streaming job keeps its checkpoint and its output tables, and how many hash
-    buckets its keyed tables are created with (default: the session's shuffle partitions). A
-    micro-batch rewrites only the buckets it touches."""
+    """Where a streaming job keeps its checkpoint and its output tables."""
 
     root: str
-    buckets: int | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -53,9 +57,16 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _start(stream: DataFrame, paths: StreamPaths, handle) -> None:
+def _start(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int], None]) -> None:
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # every job uses its batch several times
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_once)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -66,29 +77,31 @@ def _start(stream: DataFrame, paths: StreamPaths, handle) -> None:
 # --- clean and quarantined documents -------------------------------------------------------
 
 
+def clean_documents(spark: SparkSession, paths: StreamPaths) -> BatchTable:
+    return BatchTable(spark, paths.table("clean"), f"{DOCUMENT_COLUMNS}, day string", ["day"])
+
+
+def _with_day(docs: DataFrame) -> DataFrame:
+    """Copies of a document share their timestamp, so they are looked for within its UTC day only."""
+    return docs.withColumn("day", F.coalesce(utc_day("ts").cast("string"), F.lit("none")))
+
+
 def ingest_signals(
     spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
 ) -> None:
-    """Stream every signal document once into a clean table (``clean``) when it passes every
-    check, or into a quarantine table (``quarantine``) with the first failing check.
-
-    Both tables are keyed on ``(kind, doc_id)``: a copy arriving later replaces its identical
-    first copy, so each document is kept once whenever its copies arrive.
-    """
+    """Append every signal document once to a clean table (``clean``) when it passes every
+    check, or to a quarantine table (``quarantine``) with the first failing check."""
     tables = SourceSet.coerce(tables)
     customers, products = read_customers(spark, tables), read_products(spark, tables)
-    clean = KeyedTable(spark, paths.table("clean"), ["kind", "doc_id"], buckets=paths.buckets)
-    quarantine = KeyedTable(spark, paths.table("quarantine"), ["kind", "doc_id"], buckets=paths.buckets)
+    clean = clean_documents(spark, paths)
+    quarantine = BatchTable(spark, paths.table("quarantine"), f"{DOCUMENT_COLUMNS}, reason string, day string", ["day"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.dropDuplicates(["kind", "doc_id"])
+        docs = _with_day(batch.dropDuplicates(DOCUMENT_KEYS))
         checked = flag_known(docs, customers, products).withColumn("reason", failed_check())
-        checked = checked.select(*STREAM_COLUMNS, "reason").persist()
-        try:
-            clean.upsert(checked.where(F.col("reason") == "ok").drop("reason"), f"{batch_id}")
-            quarantine.upsert(checked.where(F.col("reason") != "ok"), f"{batch_id}")
-        finally:
-            checked.unpersist()
+        checked = checked.select(*STREAM_COLUMNS, "reason", "day")
+        clean.append_unseen(checked.where(F.col("reason") == "ok").drop("reason"), batch_id, DOCUMENT_KEYS)
+        quarantine.append_unseen(checked.where(F.col("reason") != "ok"), batch_id, DOCUMENT_KEYS)
 
     _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
 
@@ -96,28 +109,24 @@ def ingest_signals(
 # --- current value of every cell -----------------------------------------------------------
 
 
-def _latest_cells(df: DataFrame) -> DataFrame:
-    return resolve_cells(df, "latest", with_ts=True).withColumnRenamed("chosen_ts", "last_ts")
+def _cell_log(spark: SparkSession, paths: StreamPaths) -> BatchTable:
+    return BatchTable(spark, paths.table("cells"), CELL_COLUMNS)
+
+
+def current_cells(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The latest record of every cell, by the latest-pick order."""
+    return resolve_cells(_cell_log(spark, paths).read(), "latest", with_ts=True).withColumnRenamed("chosen_ts", "last_ts")
 
 
 def upsert_cells(
     spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
 ) -> None:
-    """Keep ``cells`` holding each cell's latest value as observations stream in. A late
-    record replaces the stored value only when it is later by the latest-pick order."""
-    cells = KeyedTable(
-        spark, paths.table("cells"), CELL_KEYS, bucket_keys=["customer_id", "product_id"], buckets=paths.buckets
-    )
-
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        both = old.unionByName(new).withColumnRenamed("last_ts", "ts")
-        return cells.with_bucket(_latest_cells(both))
+    """Keep ``cells`` current as observations stream in. Each batch adds its latest record per cell;
+    `current_cells` takes the latest of all, so a late record changes nothing it is older than."""
+    log = _cell_log(spark, paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        complete = batch.where(
-            F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("signal_id").isNotNull()
-        )
-        cells.upsert(_latest_cells(complete), f"{batch_id}", combine=combine)
+        log.append(resolve_cells(batch, "latest", with_ts=True).withColumnRenamed("chosen_ts", "ts"), batch_id)
 
     _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
 
@@ -126,72 +135,43 @@ def upsert_cells(
 
 
 class MatrixTables:
-    """The two keyed tables behind a continuously maintained matrix: each listed cell's
-    earliest record (``matrix_cells``) and one row per matched pair (``matrix``), both
-    bucketed by pair number so that a pair's cells and its row live in the same bucket."""
+    """The two tables behind a maintained matrix: each listed cell's earliest records
+    (``matrix_cells``) and the rows of matched pairs (``matrix``).
+
+    A merge adds one batch to each, cells first. Cells count only with their batch's rows, so a
+    merge that stops midway changes nothing, and the next one takes its number."""
 
     def __init__(self, spark: SparkSession, paths: StreamPaths, customers: DataFrame, products: DataFrame):
         self.spark = spark
-        self.cells = KeyedTable(
-            spark, paths.table("matrix_cells"), ["kind", "customer_id", "product_id", "signal_id"],
-            bucket_keys=["customer_id", "product_id"], buckets=paths.buckets,
-        )
-        self.rows = KeyedTable(
-            spark, paths.table("matrix"), [*PAIR_NUMBERS, "customer_id", "product_id"], bucket_keys=PAIR_NUMBERS,
-            buckets=paths.buckets,
-        )
+        self.columns = listed_columns(KINDS)
+        self.names = [name for _, _, name in self.columns]
+        self.cells = BatchTable(spark, paths.table("matrix_cells"), CELL_COLUMNS)
+        fields = [f"{c} int" for c in PAIR_NUMBERS] + [f"{c} string" for c in IDENTITY_COLUMNS] + [f"{n} int" for n in self.names]
+        self.rows = BatchTable(spark, paths.table("matrix"), ", ".join(fields))
         self.customers = numbered_entities(customers, "customer")
         self.products = numbered_entities(products, "product")
-        self.columns = listed_columns(KINDS)
-
-    @staticmethod
-    def _earliest(df: DataFrame) -> DataFrame:
-        return resolve_cells(df, "earliest", with_ts=True).withColumnRenamed("chosen_ts", "ts")
 
-    def merge(self, records: DataFrame, batch_id: str) -> None:
-        """Merge new signal records: update the cells they touch, then rebuild the matrix rows
-        of the pairs they touch. Pairs untouched by the records keep their rows."""
-        ids = {}
-        for kind, sid, _ in self.columns:
-            ids.setdefault(kind, []).append(sid)
+    def merge(self, records: DataFrame, batch: int | None = None) -> None:
+        """Merge new signal records: add the cells they touch, then rebuild the matrix rows of the
+        pairs they touch. Other pairs keep their rows."""
+        done = self.rows.batches()
+        batch = max(done, default=-1) + 1 if batch is None else batch
         listed = F.lit(False)
-        for kind, values in ids.items():
-            listed = listed | ((F.col("kind") == kind) & F.col("signal_id").isin(values))
-        wanted = records.where(
-            F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("signal_id").isNotNull() & listed
-        )
-        # The batch's cell changes are read several times below; keep them once.
-        changed = self._earliest(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-        cells = self.cells
-
-        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-            return cells.with_bucket(self._earliest(old.unionByName(new)))
-
-        try:
-            if changed.isEmpty():
-                return
-            cells.upsert(changed, f"cells-{batch_id}", combine=combine)
-            touched = cells.with_bucket(changed.select("customer_id", "product_id").distinct())
-            # Distinct bucket numbers, at most one per bucket of the table.
-            buckets = [r[0] for r in touched.select(BUCKET_COLUMN).distinct().collect()]
-            pair_cells = cells.read_buckets(buckets, schema=cells.with_bucket(changed).schema).drop(BUCKET_COLUMN).join(
-                touched.drop(BUCKET_COLUMN), ["customer_id", "product_id"], "left_semi"
-            )
-            wide = pivot_cells(pair_cells, self.columns)
-            numbered = wide.withColumnsRenamed({"customer_id": "customer_number", "product_id": "product_number"})
-            rows = numbered.join(self.customers, "customer_number").join(self.products, "product_number")
-            names = [name for _, _, name in self.columns]
-            self.rows.upsert(rows.select(*PAIR_NUMBERS, *IDENTITY_COLUMNS, *names), f"rows-{batch_id}")
-        finally:
-            changed.unpersist()
+        for kind in KINDS:
+            listed = listed | ((F.col("kind") == kind.name) & F.col("signal_id").isin(list(kind.listed_ids)))
+        earliest = resolve_cells(records.where(listed), "earliest", with_ts=True).withColumnRenamed("chosen_ts", "ts")
+        self.cells.append(earliest, batch)
+        touched = self.cells.read(only=[batch]).select("customer_id", "product_id").distinct()
+        cells = self.cells.read(only=[*done, batch]).join(touched, ["customer_id", "product_id"], "left_semi")
+        wide = pivot_cells(resolve_cells(cells, "earliest"), self.columns)
+        numbered = wide.withColumnsRenamed({"customer_id": "customer_number", "product_id": "product_number"})
+        rows = numbered.join(self.customers, "customer_number").join(self.products, "product_number")
+        self.rows.append(rows.select(*PAIR_NUMBERS, *IDENTITY_COLUMNS, *self.names), batch)
 
     def read(self) -> DataFrame:
-        """The matrix: stored pair rows with at least one non-null value."""
-        names = [name for _, _, name in self.columns]
-        schema = ", ".join(
-            [f"{c} int" for c in PAIR_NUMBERS] + [f"{c} string" for c in IDENTITY_COLUMNS] + [f"{n} int" for n in names]
-        )
-        return self.rows.read(schema=schema).where(any_not_null(names)).select(*IDENTITY_COLUMNS, *names)
+        """The matrix: each pair's last rows, with at least one non-null value."""
+        rows = newest_by_key(self.rows.read(), PAIR_NUMBERS)
+        return rows.where(any_not_null(self.names)).select(*IDENTITY_COLUMNS, *self.names)
 
 
 def maintain_matrix(
@@ -203,7 +183,7 @@ def maintain_matrix(
     matrix = MatrixTables(spark, paths, read_customers(spark, tables), read_products(spark, tables))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        matrix.merge(batch, f"{batch_id}")
+        matrix.merge(batch, batch_id)
 
     _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
     return matrix
@@ -212,36 +192,32 @@ def maintain_matrix(
 # --- daily document counts -----------------------------------------------------------------
 
 
+def _daily_counts(spark: SparkSession, paths: StreamPaths) -> BatchTable:
+    return BatchTable(spark, paths.table("daily_counts"), "kind string, day string, documents bigint")
+
+
+def daily_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Distinct documents per kind and UTC day: the sum of what each batch added."""
+    counts = _daily_counts(spark, paths).read().groupBy("kind", "day").agg(F.sum("documents").alias("documents"))
+    return counts.withColumn("day", F.col("day").cast("date"))
+
+
 def count_daily_documents(
     spark: SparkSession, tables: SourceSet | str, paths: StreamPaths, max_files: int | None = None
 ) -> None:
-    """Keep ``daily_counts`` holding distinct documents per kind and UTC day, late documents
-    included and copies counted once whenever they arrive.
+    """Keep counts of distinct documents per kind and UTC day, late documents included and copies
+    counted once whenever they arrive.
 
-    Seen documents are kept in ``daily_documents``, bucketed by (kind, day): copies of a
-    document share their timestamp, so they meet in one bucket, and each touched day is
-    recounted from its bucket, which makes a retried batch give the same counts.
+    Seen documents are kept by day in ``daily_documents``; each batch adds those not seen before and
+    their number per day.
     """
-    documents = KeyedTable(
-        spark, paths.table("daily_documents"), ["kind", "doc_id"], bucket_keys=["kind", "day"], buckets=paths.buckets
-    )
-    counts = KeyedTable(spark, paths.table("daily_counts"), ["kind", "day"], buckets=paths.buckets)
+    documents = BatchTable(spark, paths.table("daily_documents"), "kind string, doc_id string, day string", ["day"])
+    counts = _daily_counts(spark, paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = (
-            batch.where(F.col("ts").isNotNull())
-            .select("kind", "doc_id", utc_day("ts").alias("day"))
-            .dropDuplicates(["kind", "doc_id"])
-        )
-        documents.upsert(docs, f"docs-{batch_id}")
-        days = documents.with_bucket(docs.select("kind", "day").distinct())
-        # Distinct bucket numbers, at most one per bucket of the table.
-        buckets = [r[0] for r in days.select(BUCKET_COLUMN).distinct().collect()]
-        seen = documents.read_buckets(buckets, schema=documents.with_bucket(docs).schema).drop(BUCKET_COLUMN)
-        recount = seen.join(days.drop(BUCKET_COLUMN), ["kind", "day"], "left_semi").groupBy("kind", "day").agg(
-            F.count(F.lit(1)).alias("documents")
-        )
-        counts.upsert(recount, f"counts-{batch_id}")
+        docs = _with_day(batch.where(F.col("ts").isNotNull())).select("kind", "doc_id", "day").distinct()
+        added = documents.append_unseen(docs, batch_id, DOCUMENT_KEYS)
+        counts.append(added.groupBy("kind", "day").agg(F.count(F.lit(1)).alias("documents")), batch_id)
 
     _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
 
@@ -280,61 +256,61 @@ def watermarked_daily_counts(
 # --- inferences joined to later purchase labels --------------------------------------------
 
 
+MATCH_COLUMNS = (
+    "inference_doc_id string, label_doc_id string, customer_id int, product_id int, inference_id int, "
+    "inference_value int, label_value int, inference_ts timestamp, label_ts timestamp"
+)
+
+
+def _matches(spark: SparkSession, paths: StreamPaths) -> BatchTable:
+    return BatchTable(spark, paths.table("matches"), MATCH_COLUMNS)
+
+
+def matched_inferences(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The matches found so far."""
+    return _matches(spark, paths).read().drop("batch")
+
+
 def join_inferences_to_labels(
     spark: SparkSession,
     tables: SourceSet | str,
     paths: StreamPaths,
     horizon_hours: int = 336,
-    lateness: str | None = None,
     max_files: int | None = None,
 ) -> None:
     """Join each inference document to the purchase-label documents of the same pair stamped
     at or after it and at most ``horizon_hours`` later, as both stream in.
 
-    With ``lateness`` unset every row stays joinable for ever, which keeps the result exact
-    however late a document arrives. Setting it (e.g. ``"7 days"``) bounds the join's state
-    with event-time watermarks at the cost of missing documents that arrive later than that.
-    Matches are appended to ``matches`` by the file sink, keyed by the two document ids.
+    Documents are kept by UTC day in ``join_documents``. A batch's new documents are joined to each
+    other and to the stored days within the horizon, so the result is exact however late a document
+    arrives and nothing stays in the stream's own state.
     """
     tables = SourceSet.coerce(tables)
-    complete = (
-        F.col("customer_id").isNotNull()
-        & F.col("product_id").isNotNull()
-        & F.col("signal_id").isNotNull()
-        & F.col("ts").isNotNull()
-    )
-    inferences = signal_stream(spark, tables, [INFERENCE], max_files).where(complete)
-    purchases = complete & (F.col("signal_id") == PURCHASE_LABEL_ID)
-    labels = signal_stream(spark, tables, [LABEL], max_files).where(purchases)
-    if lateness:
-        inferences = inferences.withWatermark("ts", lateness)
-        labels = labels.withWatermark("ts", lateness)
-    inferences = inferences.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("inference_doc_id"), F.col("customer_id").alias("i_customer"),
-        F.col("product_id").alias("i_product"), F.col("signal_id").alias("inference_id"),
-        F.col("signal_value").alias("inference_value"), F.col("ts").alias("inference_ts"),
-    )
-    labels = labels.dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("label_doc_id"), F.col("customer_id").alias("l_customer"),
-        F.col("product_id").alias("l_product"), F.col("signal_value").alias("label_value"),
-        F.col("ts").alias("label_ts"),
-    )
-    condition = (
-        (F.col("i_customer") == F.col("l_customer"))
-        & (F.col("i_product") == F.col("l_product"))
-        & (F.col("label_ts") >= F.col("inference_ts"))
-        & (F.col("label_ts") <= F.col("inference_ts") + F.expr(f"INTERVAL {int(horizon_hours)} HOURS"))
-    )
-    joined = inferences.join(labels, condition, "inner").select(
-        "inference_doc_id", "label_doc_id", F.col("i_customer").alias("customer_id"),
-        F.col("i_product").alias("product_id"), "inference_id", "inference_value", "label_value",
-        "inference_ts", "label_ts",
-    )
-    query = (
-        joined.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start(paths.table("matches"))
-    )
-    run_to_end(query)
+    documents = BatchTable(spark, paths.table("join_documents"), f"{DOCUMENT_COLUMNS}, day string", ["day"])
+    matches = _matches(spark, paths)
+    complete = F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("ts").isNotNull()
+    wanted = F.when(F.col("kind") == LABEL.name, F.col("signal_id") == PURCHASE_LABEL_ID).otherwise(F.col("signal_id").isNotNull())
+    horizon = F.expr(f"INTERVAL {int(horizon_hours)} HOURS")
+    pair = ["customer_id", "product_id"]
+
+    def match(inferences: DataFrame, labels: DataFrame) -> DataFrame:
+        inferences = inferences.where(F.col("kind") == INFERENCE.name).select(
+            *pair, F.col("doc_id").alias("inference_doc_id"), F.col("signal_id").alias("inference_id"),
+            F.col("signal_value").alias("inference_value"), F.col("ts").alias("inference_ts"),
+        )
+        labels = labels.where(F.col("kind") == LABEL.name).select(
+            *pair, F.col("doc_id").alias("label_doc_id"), F.col("signal_value").alias("label_value"), F.col("ts").alias("label_ts")
+        )
+        after = (F.col("label_ts") >= F.col("inference_ts")) & (F.col("label_ts") <= F.col("inference_ts") + horizon)
+        return inferences.join(labels, pair).where(after)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        docs = _with_day(batch.where(complete & wanted).dropDuplicates(DOCUMENT_KEYS)).select(*STREAM_COLUMNS, "day")
+        new = documents.append_unseen(docs, batch_id, DOCUMENT_KEYS)
+        days = [utc_day(F.min("ts") - horizon).cast("string"), utc_day(F.max("ts") + horizon).cast("string")]
+        first, last = new.agg(*days).first()
+        stored = documents.read(leave_out=batch_id).where(F.col("day").between(first, last))
+        found = match(new, new.unionByName(stored)).unionByName(match(stored, new))
+        matches.append(found.select(*matches.read().drop("batch").columns), batch_id)
+
+    _start(signal_stream(spark, tables, [INFERENCE, LABEL], max_files), paths, handle)

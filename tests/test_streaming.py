@@ -73,11 +73,10 @@ def test_restart_continues_without_loss_or_double_counting(spark, arriving):
     matrix_rows = [tuple(r) for r in matrix.read().collect()]
     assert_same_rows(matrix_rows, [tuple(r) for r in build_training_matrix(spark, folder).collect()])
 
-    cells = spark.read.parquet(f"{root}/cells/cells").select(
-        "kind", "customer_id", "product_id", "signal_id", "signal_value", "last_ts")
+    cells = jobs.current_cells(spark, paths["cells"])
     assert_same_rows([tuple(r) for r in cells.collect()], [tuple(r) for r in cell_jobs.resolve_cells_latest(spark, folder).collect()])
 
-    counts = spark.read.parquet(f"{root}/counts/daily_counts").select("kind", "day", "documents")
+    counts = jobs.daily_counts(spark, paths["counts"])
     docs = spark.read.parquet(f"{folder}/feature_signals.parquet").where("timestamp IS NOT NULL").groupBy(
         F.to_date("timestamp").alias("day")).agg(F.count_distinct("_id").alias("documents"))
     feature_counts = {r.day: r.documents for r in counts.where("kind = 'feature'").collect()}
@@ -102,7 +101,7 @@ def test_inference_label_join_survives_a_stop(spark, arriving):
     publish_rest()
     jobs.join_inferences_to_labels(spark, sources, paths)
     jobs.join_inferences_to_labels(spark, sources, paths)
-    got = [tuple(r) for r in spark.read.parquet(paths.table("matches")).collect()]
+    got = [tuple(r) for r in jobs.matched_inferences(spark, paths).collect()]
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
