@@ -2,7 +2,7 @@
 label rates, interactions and coverage per entity.
 
 Resolved cells (earliest pick) feed the statistics, so a value observed on several days counts
-once. Approximate jobs use Spark's HyperLogLog++ and quantile sketches, which merge partial
+once. Approximate jobs use theta and quantile sketches, which merge partial
 sketches per partition instead of shuffling the raw values.
 """
 
@@ -112,7 +112,7 @@ def inference_label_agreement(spark: SparkSession, tables: SourceSet | str) -> D
     """Stored inference scores against purchase labels of the same pairs: counts, class
     means, accuracy at the score threshold and the area under the ROC curve.
 
-    The AUC is exact: scores are first counted per (id, score) by class, then each positive
+    All of it follows from counts per (id, score) and class. The AUC is exact: each positive
     is credited with the negatives scoring below it plus half the ties, using running sums
     over the score histogram instead of comparing pairs of examples.
     """
@@ -124,26 +124,21 @@ def inference_label_agreement(spark: SparkSession, tables: SourceSet | str) -> D
         F.col("signal_id").alias("inference_id"), F.col("signal_value").alias("score"), "label"
     )
     positive = F.col("label") == 1
-    summary = joined.groupBy("inference_id").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_if(positive).alias("positives"),
-        F.avg(F.when(positive, F.col("score"))).alias("mean_score_pos"),
-        F.avg(F.when(~positive, F.col("score"))).alias("mean_score_neg"),
-        F.avg(((F.col("score") >= SCORE_THRESHOLD) == positive).cast("double")).alias("accuracy"),
-    )
     histogram = joined.groupBy("inference_id", "score").agg(
         F.count_if(positive).alias("pos"), F.count_if(~positive).alias("neg")
     )
     below = Window.partitionBy("inference_id").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     credited = histogram.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    wins = credited.groupBy("inference_id").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("_wins"),
-        F.sum("pos").alias("_p"), F.sum("neg").alias("_n"),
-    )
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n")))
-    return summary.join(wins.select("inference_id", auc.alias("auc")), "inference_id").select(
-        "inference_id", F.col("pairs").cast("long"), F.col("positives").cast("long"),
-        "mean_score_pos", "mean_score_neg", "accuracy", "auc",
+    pos, neg, score = F.col("pos"), F.col("neg"), F.col("score").cast("long")
+    right = F.when(score >= SCORE_THRESHOLD, pos).otherwise(neg)
+    wins = F.sum(pos * (F.col("neg_below") + neg * 0.5))
+    return credited.groupBy("inference_id").agg(
+        F.sum(pos + neg).alias("pairs"),
+        F.sum(pos).alias("positives"),
+        F.try_divide(F.sum(score * pos), F.sum(pos)).alias("mean_score_pos"),
+        F.try_divide(F.sum(score * neg), F.sum(neg)).alias("mean_score_neg"),
+        (F.sum(right) / F.sum(pos + neg)).alias("accuracy"),
+        F.try_divide(wins, F.sum(pos) * F.sum(neg)).alias("auc"),
     )
 
 

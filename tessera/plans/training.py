@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cells import PAIR_KEYS
+from tessera.plans.analytics import EDGE_RELATIONS, edge_interaction_counts
 from tessera.plans.job import MatrixJobSettings, run_matrix_job
 from tessera.plans.matrix import build_discovered_matrix, build_training_matrix, signal_records
 from tessera.session import work_dir
 from tessera.sinks.files import read_csv_text, write_csv, write_parquet
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import read_customers, read_products
-from tessera.sources.schemas import KINDS, value_columns
+from tessera.sources.schemas import IDENTITY_COLUMNS, KINDS, value_columns
 
 # Rows shown by the preview.
 PREVIEW_ROWS = 10_000
@@ -44,6 +45,27 @@ def training_matrix_latest(spark: SparkSession, tables: SourceSet | str) -> Data
     return _write_and_read(spark, build_training_matrix(spark, tables, pick="latest"), "training_matrix_latest")
 
 
+def matrix_with_edge_features(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+    """The matrix with how often each pair's edges say purchased, viewed and returned, 0 if none."""
+    counts = edge_interaction_counts(spark, tables).select(*PAIR_KEYS, *EDGE_RELATIONS)
+    joined = build_training_matrix(spark, tables).join(counts, PAIR_KEYS, "left")
+    filled = joined.fillna(0, list(EDGE_RELATIONS)).select(*IDENTITY_COLUMNS, *value_columns(), *EDGE_RELATIONS)
+    return _write_and_read(spark, filled, "matrix_with_edge_features")
+
+
+def matrix_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every value that differs between two builds of the matrix: ``customer_id, product_id,
+    column_name, old_value, new_value``. A pair that a build lacks has nulls there."""
+    names = value_columns()
+    sides = [build.select(*PAIR_KEYS, F.struct(*names).alias(side)) for build, side in ((old, "old"), (new, "new"))]
+    both = sides[0].join(sides[1], PAIR_KEYS, "full")
+    values = F.array(
+        *[F.struct(F.lit(n).alias("column_name"), F.col(f"old.{n}").alias("old_value"), F.col(f"new.{n}").alias("new_value")) for n in names]
+    )
+    changed = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return both.select(*PAIR_KEYS, F.explode(changed).alias("change")).select(*PAIR_KEYS, "change.*")
+
+
 def training_matrix_as_of(spark: SparkSession, tables: SourceSet | str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
     """Point-in-time matrix from records stamped at or before ``cutoff`` (UTC)."""
     return build_training_matrix(spark, tables, as_of=cutoff)

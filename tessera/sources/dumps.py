@@ -10,6 +10,7 @@ instead of turning into rows of nulls.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +67,16 @@ def read_signal_dump(
     if kind.has_window_type:
         columns.append("window_type")
     return df.select(*columns, F.col("timestamp.$date").alias("ts"))
+
+
+@dataclass(frozen=True)
+class SignalDump(Source):
+    """A dump of one kind's signals as a source of the matrix jobs, e.g.
+    ``SignalDump(path=folder, kind="label", fields={"customer_id": "1", "product_id": "2"})``."""
+
+    kind: str = ""
+    layout: str = "array"
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        signals = read_signal_dump(spark, self.path, self.kind, self.layout, self.fields)
+        return signals.withColumnsRenamed({"doc_id": "_id", "ts": "timestamp"}).select(*schema.names)
