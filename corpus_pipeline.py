@@ -20,10 +20,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents without a confident answer go.
 
-    The model learns from the documents that carry a language. Null and letterless texts go.
+    The model learns from the documents that carry a language. Null and letterless texts go. A text in
+    two languages has its probability shared between them and stays.
     """
     docs = docs.select(*COLUMNS)
-    found = language.identify(docs, language.train(docs)).where("accepted")
+    found = language.identify(docs, language.train(docs), least_score=0.35).where("accepted")
     return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
