@@ -4,7 +4,7 @@
   skew-safe cell histories.
 * ``pivot`` - cells to one row per pair, and discovery of the ids present.
 * ``entities`` - matching signal numbers to entity keys.
-* ``joins`` - pair-keyed joins of every type and the bounded pair grid.
+* ``joins`` - pair-keyed joins of every type and the pair grid.
 * ``quality`` - validation checks, entity problems and orphans.
 * ``sketches`` - approximate distinct counts that stay within their bound for every group.
 * ``models`` - the purchase classifier and implicit-feedback recommendations.
