@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, local_components
@@ -24,6 +24,8 @@ SEED = 42
 SEGMENT_BITS = (23, 23, 18)
 SMALL_GROUP = 48
 ROWS_AT_ONCE = 1 << 20
+BLOCK_ROWS = 1 << 15
+MAX_BROADCAST_KEYS = 1 << 20  # 16 MB of keys and counts
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -61,18 +63,54 @@ def _radii(max_distance: int) -> list[int]:
     return [(spare + count - 1 - i) // count for i in range(count)]
 
 
+def _flips(max_distance: int) -> list[list[int]]:
+    """For each segment, the bit flips that lead from its value to every other in a small Hamming ball; no flip first."""
+    return [
+        [sum(1 << i for i in flips) for r in range(radius + 1) for flips in itertools.combinations(range(bits), r)]
+        for bits, radius in zip(SEGMENT_BITS, _radii(max_distance))
+    ]
+
+
+def _own_keys() -> list[Column]:
+    """The key of each segment's true value: the value and the segment's number."""
+    starts = itertools.accumulate(SEGMENT_BITS, initial=0)
+    values = [F.shiftrightunsigned("fingerprint", at).bitwiseAND((1 << bits) - 1) for at, bits in zip(starts, SEGMENT_BITS)]
+    return [value * 4 + segment for segment, value in enumerate(values)]
+
+
 def _filed(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each fingerprint under every key of its segments' Hamming balls; ``own`` marks its true value."""
-    keys, shift = [], 0
-    for segment, (bits, radius) in enumerate(zip(SEGMENT_BITS, _radii(max_distance))):
-        value = F.shiftrightunsigned("fingerprint", shift).bitwiseAND((1 << bits) - 1)
-        masks = [sum(1 << i for i in flips) for r in range(radius + 1) for flips in itertools.combinations(range(bits), r)]
-        ball = F.array(*[F.lit(mask).cast("long") for mask in masks])
-        keys.append(F.transform(ball, lambda mask: F.struct((value.bitwiseXOR(mask) * 4 + segment).alias("key"), (mask == 0).alias("own"))))
-        shift += bits
+    keys = []
+    for own, flips in zip(_own_keys(), _flips(max_distance)):
+        ball = F.array(*[F.lit(flip * 4).cast("long") for flip in flips])
+        keys.append(F.transform(ball, lambda flip: F.struct(own.bitwiseXOR(flip).alias("key"), (flip == 0).alias("own"))))
     return prints.select("fingerprint", F.explode(F.concat(*keys)).alias("k")).select("k.key", "k.own", "fingerprint")
 
 
+def _crowded_keys(prints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """``key, blocks`` of the keys that a crowded segment value fills with more than ``block_rows`` fingerprints."""
+    crowded = prints.select(F.explode(F.array(*_own_keys())).alias("own_key")).groupBy("own_key").count().where(F.col("count") > block_rows)
+    balls = F.array(*[F.array(*[F.lit(flip * 4).cast("long") for flip in flips]) for flips in _flips(max_distance)])
+    ball = F.element_at(balls, (F.col("own_key").bitwiseAND(3) + 1).cast("int"))
+    reached = crowded.select(F.explode(F.transform(ball, lambda flip: F.col("own_key").bitwiseXOR(flip))).alias("key"), "count")
+    return reached.groupBy("key").agg(F.ceil(F.sum("count") / block_rows).alias("blocks"))
+
+
+def _split_crowded(filed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Cut the groups of crowded keys into blocks, every two of which meet under a key of their own.
+
+    However many fingerprints share a segment, a group then holds two blocks at most, and groups of one
+    segment value are compared by many tasks.
+    """
+    crowded = crowded.checkpoint()
+    few = crowded.count() <= MAX_BROADCAST_KEYS
+    filed = filed.join(F.broadcast(crowded) if few else crowded, "key", "left")
+    mine = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64("key", F.least(mine, other), F.greatest(mine, other)))
+    keys = F.when(F.col("blocks").isNull(), F.array("key")).otherwise(meetings)
+    return filed.select(F.explode(keys).alias("key"), "own", "fingerprint")
+
+
 def _walk(prints: np.ndarray, own: np.ndarray, max_distance: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Links that span a large group: a fingerprint once reached is not compared as a target again."""
     left, right = [], []
@@ -117,7 +155,7 @@ def _group_links(keys: np.ndarray, own: np.ndarray, prints: np.ndarray, max_dist
     return np.concatenate([empty, *left]), np.concatenate([empty, *right])
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_distance: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links ``node, other`` that connect all distinct fingerprints within ``max_distance`` bits."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +174,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
                     yield pa.record_batch([pa.array(nodes), pa.array(lowest)], names=["node", "other"])
                 held = held.slice(done)
 
-    filed = _filed(prints, max_distance).repartition("key").sortWithinPartitions("key")
+    filed = _split_crowded(_filed(prints, max_distance), _crowded_keys(prints, max_distance, block_rows))
+    filed = filed.repartition("key").sortWithinPartitions("key")
     return filed.mapInArrow(of_partition, "node long, other long").where("node != other")
 
 

@@ -114,6 +114,18 @@ def test_dense_fingerprint_groups_are_connected(spark):
     assert set(nodes) == set(prints) and set(lowest) == {0}
 
 
+def test_crowded_segments_are_compared_in_blocks(spark):
+    rng = random.Random(9)
+    centers = [rng.getrandbits(41) << 23 for _ in range(30)]  # all share their lowest segment
+    prints = {c ^ (1 << rng.randrange(23, 63)) ^ (1 << rng.randrange(23)) for c in centers for _ in range(12)}
+    signed = spark.createDataFrame([(p - (p >> 63 << 64),) for p in prints], "fingerprint long")
+    whole, cut = (
+        {tuple(r) for r in simhash.connected_components(simhash.fingerprint_links(signed, 4, rows)).collect()} for rows in (1000, 5)
+    )
+    assert simhash._crowded_keys(signed, 4, 5).where("blocks > 1").count() > 0
+    assert len(whole) > 200 and cut == whole
+
+
 def test_packing_is_an_exact_round_trip(docs):
     lengths = (16, 64, 256)
     found = packing.pack_documents(docs.unionByName(docs), lengths).collect()
