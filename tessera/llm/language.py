@@ -66,13 +66,18 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def sample_labelled(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> pa.Table:
-    """About ``rows_per_language`` whole texts of each language, chosen by a hash of the text."""
+    """About ``rows_per_language`` different whole texts of each language, chosen by a hash of the text.
+
+    A text counts once however often it is repeated, so copies neither swell the sample nor crowd out others.
+    """
     labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")
+    counts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(texts).collect()}
     if not counts:
         return pa.table({"text": pa.array([], pa.string()), "lang": pa.array([], pa.string())})
     shares = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, int((1 << 20) * min(1.0, rows_per_language / n)))])
-    table = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")]).toArrow()
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")]
+    table = labelled.where(chosen).distinct().toArrow()
     return table.sort_by([("lang", "ascending"), ("text", "ascending")])
 
 

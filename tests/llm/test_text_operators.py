@@ -237,3 +237,11 @@ def test_empty_tables_give_empty_results(none):
         urls.judge_urls(none.withColumn("url", F.lit("")), [urls.Rule("allow", "org/")]),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_repeated_texts_do_not_swell_the_language_sample(spark):
+    texts = spark.range(600).selectExpr("concat('text ', id) as text", "'xx' as lang")
+    copies = spark.range(5000).selectExpr("'the same again' as text", "'xx' as lang")
+    table = language.sample_labelled(texts.unionByName(copies), rows_per_language=300)
+    found = table.column("text").to_pylist()
+    assert 200 < len(found) == len(set(found)) < 400
