@@ -43,16 +43,15 @@ def validate_signal_rows(signals: DataFrame, customers: DataFrame, products: Dat
     """Every stored signal row with a ``reason``: the first failing check, ``'ok'``, or
     ``'repeated'`` for every copy of a document after the first.
 
-    Copies are told apart by a row position taken at the read; the first copy of each
-    document is found with an aggregate (combined map-side, so a document stored very many
-    times is not gathered in one task) and joined back.
+    Copies are told apart by ``position``, a number of each row that must be the same on every
+    read. The first copy of each document is found with an aggregate (combined map-side, so a
+    document stored very many times is not gathered in one task) and joined back.
     """
-    positioned = signals.withColumn("_pos", F.monotonically_increasing_id())
-    firsts = positioned.groupBy("kind", "doc_id").agg(F.min("_pos").alias("_first"))
-    flagged = flag_known(positioned, customers, products)
+    firsts = signals.groupBy("kind", "doc_id").agg(F.min("position").alias("_first"))
+    flagged = flag_known(signals, customers, products)
     marked = flagged.join(firsts, ["kind", "doc_id"], "left")
-    reason = F.when(F.col("_pos") != F.col("_first"), "repeated").otherwise(failed_check(kinds))
-    return marked.withColumn("reason", reason).drop("_pos", "_first", "customer_known", "product_known")
+    reason = F.when(F.col("position") != F.col("_first"), "repeated").otherwise(failed_check(kinds))
+    return marked.withColumn("reason", reason).drop("position", "_first", "customer_known", "product_known")
 
 
 def entity_problems(entities: DataFrame, role: str) -> DataFrame:

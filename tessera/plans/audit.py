@@ -13,10 +13,10 @@ from tessera.functions.times import utc_day
 from tessera.operators.cells import distinct_documents
 from tessera.operators.entities import attach_entities, flag_known
 from tessera.operators.quality import entity_problems, orphan_documents, validate_signal_rows
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sinks.files import write_parquet
 from tessera.sources.catalog import SourceSet
-from tessera.sources.readers import read_all_signals, read_customers, read_products, read_signals
+from tessera.sources.readers import read_all_signals, read_customers, read_deliveries, read_products, read_signals
 from tessera.sources.schemas import FEATURE, KINDS
 
 # A document counts as late when documents stamped this much later had already arrived.
@@ -40,6 +40,20 @@ def orphan_signals(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     return orphans.select("kind", "doc_id", "customer_id", "product_id", "signal_id", "missing")
 
 
+def _numbered_signals(spark: SparkSession, tables: SourceSet) -> DataFrame:
+    """Every stored signal row with a ``position`` that stays the same however often it is read.
+
+    Rows of Parquet files are named by file and row. Other sources may answer a second read in another
+    order, so their rows are numbered and stored once.
+    """
+    if all(tables.signal(kind.name).format == "parquet" for kind in KINDS):
+        rows = read_all_signals(spark, tables, position=True)
+        place = F.xxhash64("source_file", "source_row")
+        return rows.withColumn("position", place).drop("source_file_time", "source_file", "source_row")
+    ensure_checkpoint_dir(spark)
+    return read_all_signals(spark, tables).withColumn("position", F.monotonically_increasing_id()).checkpoint()
+
+
 def validate_signals(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Every stored signal row with the reason it passes (``ok``) or is quarantined.
 
@@ -48,7 +62,7 @@ def validate_signals(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """
     tables = SourceSet.coerce(tables)
     checked = validate_signal_rows(
-        read_all_signals(spark, tables), read_customers(spark, tables), read_products(spark, tables)
+        _numbered_signals(spark, tables), read_customers(spark, tables), read_products(spark, tables)
     )
     routed = checked.withColumn("table", F.when(F.col("reason") == "ok", "clean").otherwise("quarantine"))
     path = write_parquet(routed, work_dir(spark, "validated_signals"), partition_by=["table"])
@@ -158,14 +172,10 @@ def late_arrivals(
     timestamp already arrived) and ``late_hours``; a document
     is judged by its first arrival alone, whatever copies follow.
     """
-    frames = [
-        read_signals(spark, tables, kind, position=True).select(
-            "kind", "doc_id", "ts", F.col("source_file_time").alias("_file_time"),
-            F.col("source_file").alias("_file"), F.col("source_row").alias("_row"),
-        )
-        for kind in KINDS
-    ]
-    signals = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    signals = read_all_signals(spark, tables, position=True).select(
+        "kind", "doc_id", "ts", F.col("source_file_time").alias("_file_time"),
+        F.col("source_file").alias("_file"), F.col("source_row").alias("_row"),
+    )
     # One row per stored file: numbering files is a window over the file list only.
     file_rank = signals.select("kind", "_file_time", "_file").distinct().withColumn(
         "_file_no", F.dense_rank().over(Window.partitionBy("kind").orderBy("_file_time", "_file"))
@@ -188,3 +198,24 @@ def late_arrivals(
     )
     late = first.where(F.col("r.late_hours") > late_after_hours)
     return late.select("kind", "doc_id", "r.ts", "r.arrival", "r.newest_before", "r.late_hours")
+
+
+def late_arrivals_by_delivery(
+    spark: SparkSession, tables: SourceSet | str, late_after_hours: float = LATE_AFTER_HOURS
+) -> DataFrame:
+    """Documents that, by the intake log, first came in after an earlier intake run had already
+    brought documents of their kind stamped more than ``late_after_hours`` later.
+
+    Output: ``kind, doc_id, observed_at, arrived_at`` (first delivery), ``newest_before`` (latest stamp
+    of all earlier runs) and ``late_hours``. Later deliveries of a document and documents without a stamp
+    are never late. The running maximum goes over one row per intake run, so it grows with time, not
+    with the documents.
+    """
+    deliveries = read_deliveries(spark, tables)
+    earlier = Window.partitionBy("kind").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    runs = deliveries.groupBy("kind", "arrived_at").agg(F.max("observed_at").alias("newest"))
+    runs = runs.select("kind", "arrived_at", F.max("newest").over(earlier).alias("newest_before"))
+    first = deliveries.groupBy("kind", "doc_id").agg(F.min("observed_at").alias("observed_at"), F.min("arrived_at").alias("arrived_at"))
+    late_hours = (F.unix_micros("newest_before") - F.unix_micros("observed_at")) / F.lit(3_600_000_000.0)
+    late = first.join(runs, ["kind", "arrived_at"]).withColumn("late_hours", late_hours).where(F.col("late_hours") > late_after_hours)
+    return late.select("kind", "doc_id", "observed_at", "arrived_at", "newest_before", "late_hours")

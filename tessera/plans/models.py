@@ -1,5 +1,7 @@
 """Model jobs over the training matrix: train and evaluate the purchase classifier, score the
-unlabelled pairs with it, and recommend unseen products per customer."""
+unlabelled pairs with it, and recommend unseen products per customer.
+
+The matrix is written once and read back, as training passes over it many times."""
 
 from __future__ import annotations
 
@@ -18,7 +20,8 @@ from tessera.operators.models import (
     recommend_unseen,
     train_purchase_classifier as fit_classifier,
 )
-from tessera.plans.matrix import build_training_matrix, signal_records
+from tessera.plans.matrix import signal_records
+from tessera.plans.training import training_matrix
 from tessera.session import work_dir
 from tessera.sources.catalog import SourceSet
 from tessera.sources.readers import numbered_entities, read_customers, read_products
@@ -36,7 +39,7 @@ def _fit_and_save(spark: SparkSession, matrix: DataFrame) -> tuple[PipelineModel
 def train_purchase_classifier(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Train on labelled matrix rows outside the held-out fifth, save the model, and return
     its purchase probability for every held-out row."""
-    model, examples = _fit_and_save(spark, build_training_matrix(spark, tables))
+    model, examples = _fit_and_save(spark, training_matrix(spark, tables))
     held_out = examples.where(is_held_out()).select("customer_id", "product_id", "label", *FEATURE.column_names())
     return purchase_probability(model, held_out).select("customer_id", "product_id", "label", "probability")
 
@@ -44,7 +47,7 @@ def train_purchase_classifier(spark: SparkSession, tables: SourceSet | str) -> D
 def score_unlabelled_pairs(spark: SparkSession, tables: SourceSet | str, model_path: str | None = None) -> DataFrame:
     """Purchase probability of every matrix pair that has features and no label, from the
     classifier saved at ``model_path``, or from one trained and saved now the same way."""
-    matrix = build_training_matrix(spark, tables)
+    matrix = training_matrix(spark, tables)
     model = PipelineModel.load(model_path) if model_path else _fit_and_save(spark, matrix)[0]
     unlabelled = matrix.where(
         any_not_null(FEATURE.column_names()) & F.col("label_310").isNull() & F.col("label_311").isNull()

@@ -19,6 +19,7 @@ TABLES = (
     "label_signals",
     "customer_product_edge",
     "model_design",
+    "signal_delivery",
 )
 
 

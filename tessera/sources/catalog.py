@@ -139,6 +139,7 @@ TABLE_NAMES = {
     "labels": "label_signals",
     "edges": "customer_product_edge",
     "designs": "model_design",
+    "deliveries": "signal_delivery",
 }
 
 # Signal kind name -> logical collection name.
@@ -156,6 +157,7 @@ class SourceSet:
     labels: Source
     edges: Source | None = None
     designs: Source | None = None
+    deliveries: Source | None = None
 
     @classmethod
     def from_folder(cls, folder: str, format: str = "parquet", suffix: str = ".parquet") -> "SourceSet":

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tessera.functions.keys import entity_number, key_after_slash
 from tessera.sources.catalog import SourceSet
 from tessera.sources.schemas import (
+    DELIVERY_SCHEMA,
     DESIGN_SCHEMA,
     EDGE_SCHEMA,
     ENTITY_FULL_SCHEMA,
@@ -126,9 +127,10 @@ def read_all_signals(
     tables: SourceSet | str,
     kinds=KINDS,
     metadata: bool = True,
+    position: bool = False,
 ) -> DataFrame:
-    """All kinds in one long table, tagged by ``kind``."""
-    frames = [read_signals(spark, tables, kind, metadata=metadata) for kind in kinds]
+    """All kinds in one long table, tagged by ``kind``; for ``position`` see `read_signals`."""
+    frames = [read_signals(spark, tables, kind, metadata=metadata, position=position) for kind in kinds]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -151,3 +153,9 @@ def read_designs(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Model-design fetch requests."""
     tables = SourceSet.coerce(tables)
     return tables.collection("designs").read(spark, DESIGN_SCHEMA)
+
+
+def read_deliveries(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+    """The intake log: ``kind, doc_id, observed_at, arrived_at`` of every delivery of a signal document."""
+    df = SourceSet.coerce(tables).collection("deliveries").read(spark, DELIVERY_SCHEMA)
+    return df.select("kind", F.col("document_id").alias("doc_id"), "observed_at", "arrived_at")

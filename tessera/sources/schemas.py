@@ -42,6 +42,16 @@ EDGE_SCHEMA = T.StructType(
     ]
 )
 
+# The intake log: one row per delivery of a signal document, repeats included.
+DELIVERY_SCHEMA = T.StructType(
+    [
+        _field("document_id", T.StringType(), False),
+        _field("kind", T.StringType(), False),
+        _field("observed_at", T.TimestampType()),
+        _field("arrived_at", T.TimestampType(), False),
+    ]
+)
+
 # Model-design fetch requests: a row condition over customers and a column condition over
 # products, both SQL boolean expressions (null admits everything).
 DESIGN_SCHEMA = T.StructType(
