@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from datasets import tables
 from rowcompare import assert_same_rows
+from tables import write_tables
 from tessera.plans import cells as cell_jobs
 from tessera.plans.matrix import build_training_matrix
 from tessera.sources.catalog import Source, SourceSet
@@ -123,3 +124,24 @@ def test_watermarked_counts_survive_a_stop(spark, arriving):
     assert closed and len(keys) == len(set(keys))
     exact = {(r.kind, r.day): r.documents for r in streams.stream_daily_signal_counts(spark, tables("odd")).collect()}
     assert all(exact[(r.kind, r.day)] == r.documents for r in closed)
+
+
+def test_watermarked_counts_drop_a_record_that_comes_after_its_day_closed(spark):
+    customers, products = [("1", "Ann")], [("10", "Pen")]
+    record = lambda doc, time: ("feature", 1, 10, 110, 1, time, doc)
+    root = tempfile.mkdtemp(prefix="tessera-late-")
+    paths = jobs.StreamPaths(f"{root}/job")
+    arrivals = (
+        [record("a", "2024-01-01 02:00:00"), record("b", "2024-01-01 03:00:00")],
+        [record("c", "2024-01-01 04:00:00"), record("d", "2024-01-09 02:00:00")],  # c is in time: its day is still open
+        [record("e", "2024-01-01 05:00:00"), record("f", "2024-01-20 02:00:00")],  # e comes after its day closed
+    )
+    for step, signals in enumerate(arrivals):
+        folder = write_tables(spark, customers, products, signals)
+        for name in TABLES:
+            shutil.copytree(f"{folder}/{name}.parquet", f"{root}/live/{name}/{step}")
+        live = [Source("parquet", f"{root}/live/{name}/*") for name in TABLES]
+        base = SourceSet.from_folder(folder)
+        jobs.watermarked_daily_counts(spark, SourceSet(base.customers, base.products, *live), paths)
+    closed = spark.read.parquet(paths.table("closed_days")).collect()
+    assert sorted((r.kind, str(r.day), r.documents) for r in closed) == [("feature", "2024-01-01", 3), ("feature", "2024-01-09", 1)]
