@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ URL_RULES = (
 )
 
 
+def reference_sql(name: str) -> str:
+    """SQL that states the result of job ``name`` over views named after the tables, for tests."""
+    return resources.files("tessera.llm").joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, at most 4 differing bits."""
     return simhash.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=4, max_distance=4)

@@ -21,6 +21,7 @@ from tessera.llm.words import chunks, mix, split_words, window_hashes
 SKETCH_ROWS = 2
 SEGMENT_BYTES = 1 << 20
 MAX_SKETCH_BITS = 29  # 64 MB, the most that is broadcast
+BYTES_PER_SKETCH = 2 << 30  # text that one task sketches at most
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -47,7 +48,7 @@ def _add(once: np.ndarray, twice: np.ndarray, cells: np.ndarray) -> None:
             once[place] |= bit
 
 
-def repeated_window_sketch(docs: DataFrame, window: int, bits: int) -> np.ndarray:
+def repeated_window_sketch(docs: DataFrame, window: int, bits: int, text_bytes: int) -> np.ndarray:
     """A bitmap of sketch cells that windows of the corpus hit more than once; 2**bits cells in all."""
     size, row_bits = (1 << bits) // 8, bits - SKETCH_ROWS.bit_length() + 1
     step = min(SEGMENT_BYTES, size)
@@ -75,8 +76,9 @@ def repeated_window_sketch(docs: DataFrame, window: int, bits: int) -> np.ndarra
             cells = pa.array([zlib.compress(again.tobytes(), 1)])
             yield pa.record_batch([pa.array([segment], pa.int32()), cells], names=["segment", "cells"])
 
-    # One sketch per core, whatever the number of input splits.
-    parts = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    # Every sketch is shuffled, so a task makes one of many input splits; more tasks than cores only for their length.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes // BYTES_PER_SKETCH)
+    parts = docs.select("text").coalesce(tasks)
     parts = parts.mapInArrow(sketch, "segment int, once binary, twice binary")
     bitmap = np.zeros(size, np.uint8)
     for row in parts.repartition("segment").mapInArrow(merge, "segment int, cells binary").toLocalIterator():
@@ -94,10 +96,9 @@ def _estimated_repeated(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return found
 
 
-def sketch_bits(docs: DataFrame, most: int = MAX_SKETCH_BITS) -> int:
+def sketch_bits(text_bytes: int, most: int = MAX_SKETCH_BITS) -> int:
     """Sketch size for a corpus: at least one cell for every two bytes of text, up to ``most`` bits."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(16, min(most, int(total // 2).bit_length()))
+    return max(16, min(most, (text_bytes // 2).bit_length()))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, bits: int | None = None) -> DataFrame:
@@ -115,7 +116,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, bits: int | None
     """
     spark = docs.sparkSession
     docs = docs.drop("kept_text", "n_words", "n_removed")
-    bitmap = spark.sparkContext.broadcast(repeated_window_sketch(docs, window, bits or sketch_bits(docs)))
+    text_bytes = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    bitmap = spark.sparkContext.broadcast(repeated_window_sketch(docs, window, bits or sketch_bits(text_bytes), text_bytes))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
