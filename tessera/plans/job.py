@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import argparse
 import json
-from dataclasses import dataclass
+from dataclasses import MISSING, dataclass, fields
 
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +39,10 @@ class MatrixJobSettings:
         if "sources" in raw:
             base = SourceSet.from_folder(raw["tables"]) if raw.get("tables") else None
             given = {name: Source(**spec) for name, spec in raw["sources"].items()}
-            missing = [n for n in TABLE_NAMES if n not in given and base is None and n not in ("edges", "designs")]
+            missing = [f.name for f in fields(SourceSet) if f.default is MISSING and f.name not in given and base is None]
             if missing:
                 raise ValueError(f"settings name no source for {missing}")
-            fields = {n: given.get(n, getattr(base, n) if base else None) for n in TABLE_NAMES}
-            sources = SourceSet(**fields)
+            sources = SourceSet(**{n: given.get(n, getattr(base, n) if base else None) for n in TABLE_NAMES})
         else:
             sources = SourceSet.from_folder(raw["tables"])
         pick = raw.get("pick", "earliest")
