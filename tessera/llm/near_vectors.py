@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors are filed in coarse inverted lists and coded by the nearest codewords of their residual's
-subspaces. A query probes the lists nearest to it, compares its lookup tables with the codes there,
-and computes exact cosines only for members that the approximate distance cannot rule out. Each code
-carries its own error, so within the probed lists no link is missed.
+subspaces. A query compares its lookup tables with the codes and computes exact cosines only for
+members that the approximate distance cannot rule out. Both steps use proven bounds, not guesses:
+a query probes every list that can hold a vector within the threshold, and each code carries its
+own error, so the links found are those an exhaustive comparison finds.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from tessera.llm import vectors as V
 from tessera.llm.components import connected_components, local_components
 from tessera.session import ensure_checkpoint_dir
 
-PROBES = 16  # of two vectors with cosine 0.9, 99% find each other
+ROWS_PER_LIST = 4_000  # sending a query to one more list costs about as much as comparing it with thousands of codes
 SUBSPACES = 8
 CODEWORDS = 256
+QUERIES_AT_ONCE = 128
 SLACK = 1e-5  # far above the rounding of unit vectors in single precision
 
 
@@ -41,14 +43,15 @@ def _links_in_group(members: np.ndarray, queries: np.ndarray, center: np.ndarray
     pieces = np.array_split(members - center, len(books), axis=1)
     codes = [V.nearest(piece, book) for piece, book in zip(pieces, books)]
     error = np.sqrt(sum(((p - b[c]) ** 2).sum(axis=1) for p, b, c in zip(pieces, books, codes)))
-    most = ((reach + error + SLACK) ** 2).astype(np.float32)
-    for at in range(0, len(queries), 512):
-        some = np.array_split(queries[at : at + 512] - center, len(books), axis=1)
-        distance = np.zeros((len(queries[at : at + 512]), len(members)), np.float32)
+    most = ((reach + error + SLACK) ** 2 + SLACK).astype(np.float32)[:, None]
+    for at in range(0, len(queries), QUERIES_AT_ONCE):
+        some = np.array_split(queries[at : at + QUERIES_AT_ONCE] - center, len(books), axis=1)
+        distance = np.zeros((len(members), len(some[0])), np.float32)
+        looked_up = np.empty_like(distance)
         for piece, book, code in zip(some, books, codes):
-            table = ((piece**2).sum(axis=1)[:, None] + (book**2).sum(axis=1) - 2 * piece @ book.T).astype(np.float32)
-            distance += table[:, code]
-        query, member = np.nonzero(distance <= most + np.float32(SLACK))
+            table = ((book**2).sum(axis=1)[:, None] + (piece**2).sum(axis=1) - 2 * book @ piece.T).astype(np.float32)
+            distance += np.take(table, code, axis=0, out=looked_up, mode="clip")
+        member, query = np.divmod(np.flatnonzero(distance <= most), distance.shape[1])
         for i in range(0, len(query), 1 << 16):
             a, b = query[i : i + (1 << 16)] + at, member[i : i + (1 << 16)]
             near = np.einsum("ij,ij->i", queries[a], members[b]) >= cosine
@@ -65,9 +68,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     link with nothing and stand alone. So do rows
     with a null id. Rows that repeat an id count as vectors of their own in ``n_links``. Other columns are ignored.
 
-    The search is approximate: links between vectors that do not probe each other's lists are missed,
-    none is made up. Equal vectors are collapsed first. At most `vectors.SAMPLE_ROWS` vectors fit the lists and
-    codes; every vector is filed and searched.
+    Equal vectors are collapsed first. At most `vectors.SAMPLE_ROWS` vectors fit the lists and
+    codes; every vector is filed and searched, and no link is missed.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
@@ -82,15 +84,17 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
 
     seen = _unit(V.sample(classes, total))
     seen = seen if len(seen) else np.zeros((1, size))
-    centers = V.k_means(seen, max(1, min(V.MAX_LISTS, total // V.ROWS_PER_LIST)))
+    centers = V.k_means(seen, max(1, min(V.MAX_LISTS, total // ROWS_PER_LIST)))
     books = _codebooks(seen - centers[V.nearest(seen, centers)])
 
+    norms, reach = (centers**2).sum(axis=1), np.sqrt(max(0.0, 2 - 2 * cosine))
+
     def probe(points: np.ndarray, _: np.ndarray) -> np.ndarray:
-        distance = (centers**2).sum(axis=1) - 2 * points @ centers.T
-        probed = np.zeros(distance.shape, bool)
-        count = min(PROBES, len(centers))
-        np.put_along_axis(probed, np.argpartition(distance, count - 1, axis=1)[:, :count], True, axis=1)
-        return probed
+        """Lists that can hold a vector within reach: it would have to lie nearer to their center than to the query's own."""
+        distance = norms - 2 * points @ centers.T
+        own = np.argmin(distance, axis=1)
+        apart = np.sqrt(np.maximum(0.0, norms[own][:, None] + norms - 2 * centers[own] @ centers.T))
+        return distance - distance[np.arange(len(own)), own][:, None] <= 2 * reach * apart + SLACK
 
     def links(table: pa.Table) -> pa.Table:
         member = table.column("member").to_numpy()

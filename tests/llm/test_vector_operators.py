@@ -27,7 +27,7 @@ def table(spark, points):
 
 
 def test_links_and_groups_equal_a_full_comparison(table, points, monkeypatch):
-    monkeypatch.setattr(V, "ROWS_PER_LIST", 60)
+    monkeypatch.setattr(near_vectors, "ROWS_PER_LIST", 60)
     monkeypatch.setattr(V, "BLOCK_MEMBERS", 50)
     monkeypatch.setattr(V, "BLOCK_QUERIES", 90)
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -42,13 +42,21 @@ def test_links_and_groups_equal_a_full_comparison(table, points, monkeypatch):
     found = {r.vec_id: r for r in near_vectors.near_duplicate_vectors(table).collect()}
     assert len(found) == len(points) + len(ODD)
     links = np.array([found[i * 2].n_links for i in range(len(points))])
-    assert (links <= linked.sum(axis=1)).all() and links.sum() >= 0.98 * linked.sum()
-    same = [found[i * 2].component_id == group[i] * 2 for i in range(len(points))]
-    assert np.mean(same) > 0.98
+    assert (links == linked.sum(axis=1)).all()
+    assert all(found[i * 2].component_id == group[i] * 2 for i in range(len(points)))
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert all((found[100_001 + i].n_links, found[100_001 + i].kept) == (0, True) for i in range(len(ODD)))
 
 
+def test_a_group_that_fills_many_lists_keeps_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "ROWS_PER_LIST", 10)
+    rng = np.random.default_rng(5)
+    copies = rng.standard_normal(24) + rng.standard_normal((600, 24)) * 0.05
+    rows = [(i, p.tolist()) for i, p in enumerate(copies)]
+    found = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert {(r.n_links, r.component_id) for r in found.collect()} == {(599, 0)}
+
+
 def test_nearest_vectors_reach_the_wanted_recall(table, points, monkeypatch):
     monkeypatch.setattr(V, "ROWS_PER_LIST", 60)
     monkeypatch.setattr(V, "BLOCK_MEMBERS", 50)
