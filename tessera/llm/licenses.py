@@ -9,7 +9,7 @@ and templates are small and fixed; each text is read once, whole.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.license_texts import TEXTS
 from tessera.llm.words import Words, chunks, span_hashes, split_words, word_hashes
 
 NGRAM = 3
 WINNOW = 4
 BAND = 8
 
-# Notices as their licenses or common practice word them; case and punctuation do not matter.
+# Short notices and openings as their licenses or common practice word them; case and punctuation do not matter.
 TEMPLATES = {
     "all-rights-reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -50,6 +51,7 @@ TEMPLATES = {
     "MIT-notice": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+ALL_TEMPLATES = tuple(dict.fromkeys([*TEMPLATES.items(), *TEXTS]))
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -98,18 +100,21 @@ def align(template: np.ndarray, words: np.ndarray, offset: int) -> list[int]:
     return matched
 
 
-def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least_coverage: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = ALL_TEMPLATES, least_coverage: float = 0.8) -> DataFrame:
     """Find license notices in whole texts.
 
+    ``templates`` are pairs of a license and a text that stands for it; a license may have several.
     Takes ``doc_id`` and ``text``; returns one row per match: ``doc_id``, ``license``, ``coverage`` (share of
     the template's words found, in order), and the span it takes up in the text: ``first_word``,
     ``n_words`` (words of letters and digits), ``first_byte`` and ``n_bytes`` (UTF-8). Matches below
-    ``least_coverage`` are left out, and of overlapping ones only the longest-covering stays. Texts
+    ``least_coverage`` are left out. Of overlapping ones the one stays that matches most words after
+    those unmatched on either side are taken off, so an extra word or another version decides. Texts
     without a notice, null texts included, have no row; repeated rows each have theirs. Other
     columns are ignored.
     """
-    names = sorted(templates)
-    parsed = [word_hashes(_plain_words(pa.array([templates[name]]))) for name in names]
+    templates = sorted(templates)
+    names = [name for name, _ in templates]
+    parsed = [word_hashes(_plain_words(pa.array([text]))) for _, text in templates]
     index = fingerprint_index(parsed)
     grams = np.array(sorted(index), np.uint64)
 
@@ -137,7 +142,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
                         exact = offset >= 0 and np.array_equal(mine[offset : offset + len(template)], template)
                         held = list(range(offset, offset + len(template))) if exact else [j for j in align(template, mine, offset) if j >= 0]
                         if len(held) >= least_coverage * len(template):
-                            matches.append((len(held), len(held) / len(template), number, held[0], held[-1] + 1))
+                            unmatched = len(template) + held[-1] + 1 - held[0] - 2 * len(held)
+                            matches.append((len(held) - unmatched, len(held) / len(template), number, held[0], held[-1] + 1))
                     taken: list[tuple[int, int]] = []
                     for _, coverage, number, i, j in sorted(matches, key=lambda m: (-m[0], -m[1], m[3], m[2])):
                         if all(j <= a or i >= b for a, b in taken):

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import language, licenses, mixing, packing, passages, simhash, tokens, urls
+from tessera.llm import language, license_texts, licenses, mixing, packing, passages, simhash, tokens, urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, score double, owned string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,6 +228,22 @@ def test_license_notices_are_found_where_they_stand(spark):
     assert found[1].coverage == 1 and 0.85 < found[2].coverage < 1
 
 
+def test_license_variants_are_told_apart_and_whole_texts_covered(spark):
+    grant = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "MIT": license_texts.MIT, "BSD-2-Clause": license_texts.BSD_2_CLAUSE, "BSD-3-Clause": license_texts.BSD_3_CLAUSE, "ISC": license_texts.ISC,
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+        "GPL-2.0-or-later": grant.format("General", "2"), "GPL-3.0-or-later": grant.format("General", "3"),
+        "LGPL-2.1-or-later": grant.format("Lesser General", "2.1"), "AGPL-3.0-or-later": grant.format("Affero General", "3"),
+    }
+    docs = spark.createDataFrame([(i, f"before\n{text.strip()}\nafter") for i, text in enumerate(texts.values())], "doc_id long, text string")
+    found = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert [(r.license, r.coverage) for r in found] == [(name, 1.0) for name in texts]
+    assert [r.n_words for r in found] == [len(re.findall("[A-Za-z0-9]+", text)) for text in texts.values()]
+
+
 def test_empty_tables_give_empty_results(none):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     results = [
