@@ -133,15 +133,16 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = ALL_TE
                         places[row].add((number, at - int(bounds[row]) - place))
                 rows = []
                 for row, starts in places.items():
-                    mine, matches, last = hashes[bounds[row] : bounds[row + 1]], [], (-1, 0)
+                    mine, matches, last = hashes[bounds[row] : bounds[row + 1]], [], (-1, 0, 0)
                     for number, offset in sorted(starts):
-                        if last[0] == number and offset - last[1] <= BAND // 2:
-                            continue  # the band around the last start covers this one
-                        last = (number, offset)
+                        if last[0] == number and offset - last[1] <= BAND // 2 and offset < last[2]:
+                            continue  # this start lies in the match of the last one
+                        last = (number, offset, 0)
                         template = parsed[number]
                         exact = offset >= 0 and np.array_equal(mine[offset : offset + len(template)], template)
                         held = list(range(offset, offset + len(template))) if exact else [j for j in align(template, mine, offset) if j >= 0]
                         if len(held) >= least_coverage * len(template):
+                            last = (number, offset, held[-1] + 1)
                             unmatched = len(template) + held[-1] + 1 - held[0] - 2 * len(held)
                             matches.append((len(held) - unmatched, len(held) / len(template), number, held[0], held[-1] + 1))
                     taken: list[tuple[int, int]] = []

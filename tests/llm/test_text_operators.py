@@ -244,6 +244,11 @@ def test_license_variants_are_told_apart_and_whole_texts_covered(spark):
     assert [r.n_words for r in found] == [len(re.findall("[A-Za-z0-9]+", text)) for text in texts.values()]
 
 
+def test_short_notices_in_a_row_each_have_their_match(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n" * 5)], "doc_id long, text string")
+    assert [r.first_word for r in licenses.scan_licenses(docs).collect()] == [0, 3, 6, 9, 12]
+
+
 def test_empty_tables_give_empty_results(none):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     results = [
