@@ -90,9 +90,11 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, weights: Sequence[float], budget_share: float = 1.0, most_laps: int = 1, seed: int = 1) -> DataFrame:
     """The documents of the mix, each as often as it is taken, to the nearest whole copy.
 
-    Rows that repeat an id are all taken as often as the first of them; rows with a null id or no
-    words leave.
+    Rows with equal id, source and text are all taken as often as the first of them. Ids may be null or
+    repeated; rows without words leave.
     """
-    plan = mix_sources(docs, weights, budget_share, most_laps, seed).where("size > 0")
-    copies = plan.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies__")).where("copies__ > 0")
-    return docs.join(copies, "doc_id").withColumn("copies__", F.explode(F.sequence(F.lit(1), F.col("copies__")))).select(docs.columns)
+    keyed = docs.withColumn("key__", F.xxhash64("doc_id", "source", "text"))
+    plan = mix_sources(keyed.select(F.col("key__").alias("doc_id"), "source", "text"), weights, budget_share, most_laps, seed).where("size > 0")
+    copies = plan.groupBy(F.col("doc_id").alias("key__")).agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies__"))
+    mixed = keyed.join(copies.where("copies__ > 0"), "key__")
+    return mixed.withColumn("copies__", F.explode(F.sequence(F.lit(1), F.col("copies__")))).select(docs.columns)

@@ -46,14 +46,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed 64-bit number) of each whole text."""
+    """``docs`` with the ``fingerprint`` (as a signed 64-bit number) of each whole text in place of ``text``."""
+    others = [c for c in docs.columns if c != "text"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.int64())], names=["doc_id", "fingerprint"])
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")]
+            yield pa.record_batch([*batch.select(others).columns, pa.array(found, pa.int64())], names=[*others, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(of_batches, "doc_id long, fingerprint long")
+    return docs.mapInArrow(of_batches, docs.drop("text").schema.add("fingerprint", "long"))
 
 
 def _radii(max_distance: int) -> list[int]:
@@ -179,6 +180,13 @@ def fingerprint_links(prints: DataFrame, max_distance: int, block_rows: int = BL
     return filed.mapInArrow(of_partition, "node long, other long").where("node != other")
 
 
+def _rooted(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Distinct fingerprints with the ``root`` that all of their group share."""
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_distance`` bits, directly or through others.
 
@@ -192,12 +200,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
     and a group of near copies yields links that connect it, not all its pairs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("component", "fingerprint")
-    )
+    prints = fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words).checkpoint()
+    rooted = _rooted(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_distance)
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = rooted.join(named, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -205,7 +209,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int) -> D
 
 
 def keep_first_of_each_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest doc_id stays, once."""
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The documents without near-duplicates: of each group, the one with the smallest doc_id stays, once.
+
+    A null id comes after all others. Where ids are null or repeated, a hash of the text decides, so every
+    group keeps one document. Groups are those of `near_duplicates`.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    # Two hashes make 128 bits: different texts with one id or none never share a key.
+    key = {"id__": F.col("doc_id").cast("long"), "hash__": F.xxhash64("text"), "check__": F.xxhash64(F.lit(1), "text")}
+    keyed = docs.withColumns(key)
+    prints = fingerprints(keyed.select(*key, "text"), shingle_words).checkpoint()
+    first = F.min(F.struct(F.col("id__").isNull().alias("unnamed"), *key)).alias("first")
+    rooted = _rooted(prints.groupBy("fingerprint").agg(first), max_distance)
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first")).select(*[F.col(f"first.{c}").alias(f"first_{c}") for c in key])
+    same = [F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in key]
+    return keyed.join(firsts, same, "left_semi").dropDuplicates([*key]).select(docs.columns)

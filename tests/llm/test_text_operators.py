@@ -105,6 +105,17 @@ def test_one_document_of_each_group_stays_once(docs):
     assert len(ids) == len(set(ids)) and 21 in ids and 24 not in ids
 
 
+def test_null_and_repeated_ids_lose_no_group_and_no_mixed_document(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10_000)}" for _ in range(60)) for _ in range(8)]
+    ids = [None, None, None, 5, 5, 5, 6, 7]
+    rows = [*zip(ids, texts), (None, texts[0]), (None, texts[6]), (9, texts[3])]
+    docs = spark.createDataFrame([(i, text, "a") for i, text in rows], "doc_id long, text string, source string")
+    kept = simhash.keep_first_of_each_group(docs, 4, 4).checkpoint()
+    assert sorted((r.text, r.doc_id or 0) for r in kept.collect()) == sorted((text, i or 0) for i, text in zip(ids, texts))
+    assert sorted(r.text for r in mixing.mixed_documents(kept, (1,)).collect()) == sorted(texts)
+
+
 def test_dense_fingerprint_groups_are_connected(spark):
     import numpy as np
 
