@@ -8,7 +8,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, licenses, mixing, near_vectors, nearest, packing, passages, simhash, tokens, urls
+from tessera.llm import bpe, language, licenses, mixing, near_vectors, nearest, packing, passages, resampling, simhash, tokens, urls
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -87,3 +87,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents, with their coverage and spans."""
     return licenses.scan_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to look like the benchmark texts."""
+    docs, target = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target, percent=10, least_words=20, seed="2024", buckets=10_000)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents' token ids and of what these decode to, by the ranks in the folder ``TOKENIZER_DIR`` names."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, rank_file).select("doc_id", "token_ids")
+    return bpe.decode_tokens(encoded, rank_file).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

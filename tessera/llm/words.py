@@ -7,6 +7,7 @@ per word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -107,3 +108,31 @@ def window_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.arange(max(0, len(words.start) - length + 1))
     first = first[words.row[first] == words.row[first + length - 1]]
     return span_hashes(word_hashes(words), first, first + length), first
+
+
+def text_pieces(texts: pa.Array, separators: bytes = BLANKS, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.Array, int]]:
+    """Texts in arrays of about ``size`` bytes, each with the row it starts at, for work on single words.
+
+    A longer text comes in several pieces of one row, cut at separators, so that it needs no more memory
+    than a short one. A single word is never cut.
+    """
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges, edges[1:]):
+        if start < end and lengths[start] > size:  # only the first row of a slice can be long
+            yield from ((pa.array([piece], pa.large_string()), start) for piece in _cut(texts[start], separators, size))
+            start += 1
+        if start < end:
+            yield texts.slice(start, end - start), start
+
+
+def _cut(text: pa.Scalar, separators: bytes, size: int) -> Iterator[str]:
+    data = memoryview(text.as_buffer())
+    cut = re.compile(b"[" + re.escape(separators) + b"]")
+    start = 0
+    while start < len(data):
+        found = cut.search(data, start + size)
+        end = found.end() if found else len(data)
+        yield str(data[start:end], "utf-8")
+        start = end
