@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +75,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(size: int, base: int) -> np.ndarray:
-    powers = np.full(size, base, np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint64)
+    """The first ``size`` powers of ``base``, cut from one table per base that grows as needed."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < size:
+        powers = np.full(1 << max(12, size.bit_length()), base, np.uint64)
+        powers[0] = 1
+        known = _POWERS[base] = np.cumprod(powers, dtype=np.uint64)
+    return known[:size]
 
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -89,10 +94,9 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     Each hash is a difference of prefix sums of a polynomial modulo 2**64, shifted back to the
     span's own start, so overlapping spans cost no more than separate ones.
     """
-    size = 1 << max(12, int(len(values)).bit_length())
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(size, _BASE)[: len(values)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(size, _BASE_INVERSE)[start])
+    np.cumsum(values * _powers(len(values), _BASE), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(len(values), _BASE_INVERSE)[start])
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
@@ -121,13 +125,14 @@ def text_pieces(texts: pa.Array, separators: bytes = BLANKS, size: int = CHUNK_B
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
     for start, end in zip(edges, edges[1:]):
         if start < end and lengths[start] > size:  # only the first row of a slice can be long
-            yield from ((pa.array([piece], pa.large_string()), start) for piece in _cut(texts[start], separators, size))
+            yield from ((pa.array([piece], pa.large_string()), start) for piece in cut_text(texts[start], separators, size))
             start += 1
         if start < end:
             yield texts.slice(start, end - start), start
 
 
-def _cut(text: pa.Scalar, separators: bytes, size: int) -> Iterator[str]:
+def cut_text(text: pa.Scalar, separators: bytes = BLANKS, size: int = CHUNK_BYTES) -> Iterator[str]:
+    """A text in pieces of about ``size`` bytes that end at separators, for use one after another."""
     data = memoryview(text.as_buffer())
     cut = re.compile(b"[" + re.escape(separators) + b"]")
     start = 0

@@ -76,6 +76,16 @@ def test_repeated_rows_and_null_ids_keep_their_passages(spark):
     assert removed == [(0, 0), (5, 0), (5, 0), (9, 20)]
 
 
+def test_long_texts_are_judged_whole(spark):
+    rng = random.Random(12)
+    first = [str(rng.randint(0, 10**6)) for _ in range(180_000)]  # several pieces of text
+    second = [f"new{i}" if i % 41 == 0 else word for i, word in enumerate(first)]
+    third = first[90_000:90_040]
+    rows = [(i, " ".join(words)) for i, words in enumerate([first, second, third])]
+    found = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), window=13)
+    assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found.collect()} == expected_kept(rows, 13)
+
+
 def expected_print(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k : k + size]) for k in range(max(1, len(words) - size + 1))] if words else []
