@@ -32,8 +32,9 @@ class BatchTable:
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in fs.globStatus(folder) or [])
 
-    def batches(self) -> list[int]:
-        return self._committed(self.path)
+    def last(self) -> int:
+        """The number of the last committed batch, compacted or not; -1 if there is none."""
+        return max([*self._committed(self.path), *self._committed(self._compacted)], default=-1)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch. The same number again replaces that batch, as a retried micro-batch must."""
@@ -59,19 +60,22 @@ class BatchTable:
     def read(self, only: Sequence[int] | None = None, leave_out: int | None = None) -> DataFrame:
         """Rows of all committed batches with their ``batch`` number, or of some."""
         done = [n for n in self._committed(self._compacted) if leave_out is None or n < leave_out][-1:]
-        fresh = [n for n in self.batches() if n != leave_out and (not done or n > done[0])]
+        stored = self._committed(self.path)
+        fresh = [n for n in stored if n != leave_out and (not done or n > done[0])]
         if only is not None:
-            return self._read(self.path, [n for n in self.batches() if n in set(only)])
+            return self._read(self.path, [n for n in stored if n in set(only)])
         return self._read(self.path, fresh).unionByName(self._read(self._compacted, done)) if done else self._read(self.path, fresh)
 
-    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Store ``resolve`` of all batches so far as one; readers use it once it is complete.
+    def compact(self, resolve: Callable[[DataFrame], DataFrame], up_to: int | None = None) -> None:
+        """Store ``resolve`` of all batches so far (or ``up_to`` one) as one; readers use it once it is complete.
 
-        The batches it stands for are no longer read and can be removed by whoever keeps the storage.
+        The batches it stands for are no longer read and can be removed by whoever keeps the storage, and so
+        can earlier compactions. Later batches are numbered on. Compact between runs of a stream, not during one.
         """
-        batches = self.batches()
-        if batches:
-            BatchTable(self.spark, self._compacted, self.schema, self.partition_by).append(resolve(self.read()).drop("batch"), batches[-1])
+        last = self.last() if up_to is None else up_to
+        if last >= 0 and last not in self._committed(self._compacted)[-1:]:
+            rows = self.read().where(F.col("batch") <= last)
+            BatchTable(self.spark, self._compacted, self.schema, self.partition_by).append(resolve(rows).drop("batch"), last)
 
 
 def newest_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -154,20 +154,25 @@ class MatrixTables:
     def merge(self, records: DataFrame, batch: int | None = None) -> None:
         """Merge new signal records: add the cells they touch, then rebuild the matrix rows of the
         pairs they touch. Other pairs keep their rows."""
-        done = self.rows.batches()
-        batch = max(done, default=-1) + 1 if batch is None else batch
+        batch = self.rows.last() + 1 if batch is None else batch
         listed = F.lit(False)
         for kind in KINDS:
             listed = listed | ((F.col("kind") == kind.name) & F.col("signal_id").isin(list(kind.listed_ids)))
         earliest = resolve_cells(records.where(listed), "earliest", with_ts=True).withColumnRenamed("chosen_ts", "ts")
         self.cells.append(earliest, batch)
         touched = self.cells.read(only=[batch]).select("customer_id", "product_id").distinct()
-        cells = self.cells.read(only=[*done, batch]).join(touched, ["customer_id", "product_id"], "left_semi")
+        cells = self.cells.read().join(touched, ["customer_id", "product_id"], "left_semi")
         wide = pivot_cells(resolve_cells(cells, "earliest"), self.columns)
         numbered = wide.withColumnsRenamed({"customer_id": "customer_number", "product_id": "product_number"})
         rows = numbered.join(self.customers, "customer_number").join(self.products, "product_number")
         self.rows.append(rows.select(*PAIR_NUMBERS, *IDENTITY_COLUMNS, *self.names), batch)
 
+    def compact(self) -> None:
+        """Store each cell and each pair once, so that later merges and reads need no older batch."""
+        done = self.rows.last()  # a merge that stopped midway can have left cells of a later one
+        self.cells.compact(lambda cells: resolve_cells(cells, "earliest", with_ts=True).withColumnRenamed("chosen_ts", "ts"), done)
+        self.rows.compact(lambda rows: newest_by_key(rows, PAIR_NUMBERS), done)
+
     def read(self) -> DataFrame:
         """The matrix: each pair's last rows, with at least one non-null value."""
         rows = newest_by_key(self.rows.read(), PAIR_NUMBERS)

@@ -3,6 +3,7 @@
 import glob
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,23 @@ def test_a_merge_stopped_midway_changes_nothing_and_can_be_repeated(spark, monke
     assert [(r.feature_110, r.feature_111, r.feature_112) for r in matrix.read().collect()] == [(5, 6, 7)]
 
 
+def test_merges_go_on_from_compacted_tables_alone(spark):
+    folder, root = tables("sf0.001"), tempfile.mkdtemp()
+    customer, product = (
+        int(spark.read.parquet(f"{folder}/{t}.parquet").where("_key rlike '^[1-9][0-9]*$'").agg(F.min("_key")).first()[0])
+        for t in ("retail_customer", "retail_product")
+    )
+    record = lambda signal, value, ts: spark.createDataFrame([("feature", customer, product, signal, value, ts)], RECORDS)
+    merge_signals(spark, folder, root, record(110, 5, datetime(2024, 1, 2)))
+    matrix = merge_signals(spark, folder, root, record(111, 6, datetime(2024, 1, 2)))
+    for signal, value, ts, expected in ((112, 7, None, (5, 6, 7)), (110, 9, datetime(2024, 1, 3), (5, 6, 7)), (110, 4, datetime(2024, 1, 1), (4, 6, 7))):
+        matrix.compact()
+        for table in (matrix.cells, matrix.rows):
+            os.rename(table.path, f"{root}/removed-{signal}-{value}-{os.path.basename(table.path)}")
+        matrix = merge_signals(spark, folder, root, record(signal, value, ts))
+        assert [(r.feature_110, r.feature_111, r.feature_112) for r in matrix.read().collect()] == [expected]
+
+
 def test_records_without_listed_ids_make_no_rows(spark):
     record = spark.createDataFrame([("feature", 1, 2, 999, 5, None)], RECORDS)
     assert merge_signals(spark, tables("sf0.001"), tempfile.mkdtemp(), record).read().count() == 0
