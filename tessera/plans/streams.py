@@ -53,3 +53,10 @@ def stream_inference_label_join(spark: SparkSession, tables: SourceSet | str) ->
     paths = _paths(spark, "inference_label_join")
     jobs.join_inferences_to_labels(spark, tables, paths)
     return jobs.matched_inferences(spark, paths)
+
+
+def missing_label_alerts(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
+    """Scored pairs that got no purchase label within two weeks, as alerted by the streaming job."""
+    paths = _paths(spark, "missing_labels")
+    jobs.alert_missing_labels(spark, tables, paths)
+    return jobs.missing_labels(spark, paths)

@@ -319,3 +319,59 @@ def join_inferences_to_labels(
         matches.append(found.select(*matches.read().drop("batch").columns), batch_id)
 
     _start(signal_stream(spark, tables, [INFERENCE, LABEL], max_files), paths, handle)
+
+
+# --- scored pairs without a label ----------------------------------------------------------
+
+
+def _alerts(spark: SparkSession, paths: StreamPaths) -> BatchTable:
+    return BatchTable(spark, paths.table("alerts"), "customer_id int, product_id int, scored_at timestamp, missing boolean")
+
+
+def missing_labels(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The alerts that stand: scored pairs whose time for a purchase label ran out without one."""
+    newest = newest_by_key(_alerts(spark, paths).read(), ["customer_id", "product_id"])
+    return newest.where("missing").select("customer_id", "product_id", "scored_at")
+
+
+def alert_missing_labels(
+    spark: SparkSession,
+    tables: SourceSet | str,
+    paths: StreamPaths,
+    horizon_hours: int = 336,
+    max_files: int | None = None,
+) -> None:
+    """Alert on scored pairs that get no purchase label within ``horizon_hours`` of their first score.
+
+    The newest record time seen is the clock. Each batch judges the pairs it touches and those whose time ran
+    out since the batch before, so an alert comes as soon as it is due, and a late label or an earlier score
+    corrects it. What each pair was scored and labelled at is kept in ``pair_times``.
+    """
+    times = BatchTable(spark, paths.table("pair_times"), "kind string, customer_id int, product_id int, ts timestamp")
+    clock = BatchTable(spark, paths.table("clock"), "newest timestamp")
+    alerts = _alerts(spark, paths)
+    pair = ["customer_id", "product_id"]
+    complete = " and ".join(f"{c} is not null" for c in (*pair, "signal_value", "ts"))
+    counted = (F.col("kind") == INFERENCE.name) | (F.col("signal_id") == PURCHASE_LABEL_ID)
+    horizon = int(horizon_hours) * 3_600_000_000
+    is_score, micros = F.col("kind") == INFERENCE.name, F.unix_micros("ts")
+
+    def newest(rows: DataFrame) -> int:
+        return rows.agg(F.max(F.unix_micros("newest"))).first()[0] or 0
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        times.append(batch.where(complete).where(counted).select("kind", *pair, "ts").distinct(), batch_id)
+        new = times.read(only=[batch_id])
+        clock.append(new.agg(F.max("ts").alias("newest")), batch_id)
+        before, now = newest(clock.read(leave_out=batch_id)), newest(clock.read())
+        ran_out = is_score & (micros + horizon >= before) & (micros + horizon < now)
+        judged = new.select(*pair).unionByName(times.read().where(ran_out).select(*pair)).distinct()
+        known = times.read().join(judged, pair, "left_semi").withColumn("at", micros)
+        scored = known.where(is_score).groupBy(*pair).agg(F.min("ts").alias("scored_at"), F.min("at").alias("score"))
+        labels = known.where(~is_score).select(*pair, "at").join(scored, pair)
+        in_time = labels.where((F.col("at") >= F.col("score")) & (F.col("at") <= F.col("score") + horizon)).select(*pair).distinct()
+        found = scored.join(in_time.withColumn("labelled", F.lit(True)), pair, "left")
+        missing = F.col("labelled").isNull() & (F.col("score") + horizon < now)
+        alerts.append(found.select(*pair, "scored_at", missing.alias("missing")), batch_id)
+
+    _start(signal_stream(spark, tables, [INFERENCE, LABEL], max_files), paths, handle)

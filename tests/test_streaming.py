@@ -145,3 +145,28 @@ def test_watermarked_counts_drop_a_record_that_comes_after_its_day_closed(spark)
         jobs.watermarked_daily_counts(spark, SourceSet(base.customers, base.products, *live), paths)
     closed = spark.read.parquet(paths.table("closed_days")).collect()
     assert sorted((r.kind, str(r.day), r.documents) for r in closed) == [("feature", "2024-01-01", 3), ("feature", "2024-01-09", 1)]
+
+
+def test_alerts_come_when_due_and_late_records_correct_them(spark):
+    """Pairs are scored on one day; what comes later, or late, decides which alerts stand."""
+    live = tempfile.mkdtemp(prefix="tessera-alerts-")
+    steps = [
+        [("inference", 1, 10, 210, 5, "2024-01-01"), ("inference", 2, 10, 210, 5, "2024-01-01"), ("label", 9, 10, 310, 0, "2024-01-10")],
+        [("inference", 3, 10, 211, 5, "2024-01-10"), ("label", 9, 10, 310, 0, "2024-01-15 00:00:01")],
+        [("label", 1, 10, 310, 1, "2024-01-15"), ("label", 2, 10, 311, 1, "2024-01-05"), ("inference", 2, 10, 210, 5, "2023-12-30")],
+        [("label", 9, 10, 310, 0, "2024-02-15"), ("label", 3, 10, 310, None, "2024-01-11")],
+    ]
+    sources = SourceSet.from_folder(live)
+    paths = jobs.StreamPaths(tempfile.mkdtemp(prefix="tessera-stream-"))
+    expected = [[], [(1, "2024-01-01"), (2, "2024-01-01")], [(2, "2023-12-30")], [(2, "2023-12-30"), (3, "2024-01-10")]]
+    for number, (signals, standing) in enumerate(zip(steps, expected)):
+        staged = write_tables(spark, [], [], [(*s, f"{number}-{i}") for i, s in enumerate(signals)])
+        for name in ("inference_signals", "label_signals"):
+            folder = f"{live}/{name}.parquet"
+            os.makedirs(folder, exist_ok=True)
+            for f in os.listdir(f"{staged}/{name}.parquet"):
+                if f.endswith(".parquet"):
+                    shutil.copy(f"{staged}/{name}.parquet/{f}", f"{folder}/step{number}-{f}")
+        jobs.alert_missing_labels(spark, sources, paths)
+        found = jobs.missing_labels(spark, paths).withColumn("day", F.date_format("scored_at", "yyyy-MM-dd")).collect()
+        assert sorted((r.customer_id, r.day) for r in found) == standing
