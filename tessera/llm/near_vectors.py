@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import vectors as V
-from tessera.llm.components import connected_components, local_components
+from tessera.llm.components import local_components
+from tessera.operators.components import connected_components
 from tessera.session import ensure_checkpoint_dir
 
 ROWS_PER_LIST = 4_000  # sending a query to one more list costs about as much as comparing it with thousands of codes

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components, local_components
+from tessera.llm.components import local_components
+from tessera.operators.components import connected_components
 from tessera.session import ensure_checkpoint_dir
 
 SEED = 42
