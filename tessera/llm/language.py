@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import chunks, mix
+from tessera.llm.words import BLANKS, chunks, mix, text_pieces
 
 BUCKET_BITS = 16
 SUBWORD_BYTES = (2, 3, 4)
 DIMENSIONS = 16
 ROUNDS = 6
 ROWS_PER_LANGUAGE = 1_000
+LONGEST_SAMPLE = 100_000  # characters; longer texts teach the model nothing, so that the sample stays small
+PIECE_BYTES = 1 << 19
 UNKNOWN = "und"
 _BYTES = np.arange(256, dtype=np.uint64)
 _BYTES[65:91] += 32  # A-Z as a-z
@@ -70,7 +72,7 @@ def sample_labelled(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGU
 
     A text counts once however often it is repeated, so copies neither swell the sample nor crowd out others.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("text", "lang")
+    labelled = labelled.where(f"lang is not null and char_length(text) <= {LONGEST_SAMPLE}").select("text", "lang")
     texts = F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("texts")
     counts = {r.lang: r.texts for r in labelled.groupBy("lang").agg(texts).collect()}
     if not counts:
@@ -150,9 +152,15 @@ def identify(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) ->
                 best, score = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows)
                 known = np.flatnonzero(letters) if model.languages else np.empty(0, np.int64)
                 if len(known):
-                    rows, bounds = subwords(part.column("text").take(pa.array(known)))
-                    sums = np.stack([np.add.reduceat(w[rows], bounds[:-1], dtype=np.float64) for w in model.weights.T], axis=1)
-                    chance = _softmax((sums / np.diff(bounds)[:, None] + model.bias) * model.sharpness)
+                    sums, counts = np.zeros((len(known), len(model.languages))), np.zeros(len(known))
+                    # A long text comes in several pieces, whose subwords add up.
+                    for piece, first in text_pieces(part.column("text").take(pa.array(known)), BLANKS, PIECE_BYTES):
+                        rows, bounds = subwords(piece)
+                        mine, met = slice(first, first + len(piece)), np.diff(bounds)
+                        added = np.stack([np.add.reduceat(np.append(w[rows], 0), bounds[:-1], dtype=np.float64) for w in model.weights.T], axis=1)
+                        sums[mine] += np.where(met[:, None] > 0, added, 0)
+                        counts[mine] += met
+                    chance = _softmax((sums / counts[:, None] + model.bias) * model.sharpness)
                     best[known], score[known] = chance.argmax(axis=1), chance.max(axis=1)
                 names = pa.array([model.languages[b] if s else UNKNOWN for b, s in zip(best, score)], pa.string())
                 made = [names, pa.array(score), pa.array((score >= least_score) & (score > 0))]

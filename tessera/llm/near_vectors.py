@@ -9,6 +9,8 @@ own error, so the links found are those an exhaustive comparison finds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,23 +67,25 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     Takes ``vec_id`` and ``embedding``; returns one row per input row: ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (smallest vec_id reachable, itself included) and
     ``kept`` (whether it is that smallest one). Cosines are computed in double precision. Null and
-    zero vectors, those with null or non-finite components and those of another length than most
-    link with nothing and stand alone. So do rows
-    with a null id. Rows that repeat an id count as vectors of their own in ``n_links``. Other columns are ignored.
+    zero vectors, those with null or non-finite components and rows with a null id link with nothing
+    and stand alone. Vectors of different lengths never link; each length is compared by itself. Rows that repeat an id count as vectors of their own in ``n_links``. Other columns are ignored.
 
     Equal vectors are collapsed first. At most `vectors.SAMPLE_ROWS` vectors fit the lists and
     codes; every vector is filed and searched, and no link is missed.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
-    size = V.common_size(vectors.where(V.usable()))
-    fit = V.usable() & (F.size("embedding") == size)
-    classes = vectors.where(fit & F.col("vec_id").isNotNull()).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").cast("double").alias("value"))
+    fit = V.usable() & F.col("vec_id").isNotNull()
+    alone = vectors.where(~fit).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    vectors = vectors.where(fit)
+    return reduce(DataFrame.unionByName, [_linked_of_size(vectors.where(F.size("embedding") == size), size, cosine) for size in V.sizes(vectors)], alone)
+
+
+def _linked_of_size(vectors: DataFrame, size: int, cosine: float) -> DataFrame:
+    """The links and groups of usable vectors of one length."""
+    classes = vectors.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").cast("double").alias("value"))
     classes = classes.withColumns({"held": F.lit(True), "asks": F.lit(True)}).checkpoint()
     total = classes.count()
-    alone = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not total:
-        return alone
 
     seen = _unit(V.sample(classes, total))
     seen = seen if len(seen) else np.zeros((1, size))
@@ -123,8 +127,6 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     known = classes.join(tallies, "id", "left").join(roots, "id", "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("value").cast("long") - 1).alias("links"), F.coalesce("component", "id").alias("root")
     )
-    joined = vectors.withColumn("embedding", F.when(F.col("vec_id").isNotNull(), F.col("embedding"))).join(known, "embedding", "left")
-    root = F.coalesce("root", "vec_id")
-    return joined.select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"), F.coalesce(F.col("vec_id") == root, F.lit(True)).alias("kept")
-    )
+    return vectors.join(known, "embedding").select(
+        "vec_id", "links", F.col("root").alias("component_id"), (F.col("vec_id") == F.col("root")).alias("kept")
+    ).withColumnRenamed("links", "n_links")

@@ -9,6 +9,7 @@ implausible, and only the survivors are scored in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.llm import vectors as V
 from tessera.session import ensure_checkpoint_dir
 
+SCHEMA = "query_id long, rank int, vec_id long, score double"
 FIRST_DIMENSIONS = 32
 BLOCK_DIMENSIONS = 16
 TEST_WIDTH = 2.33  # standard deviations a partial distance may lie above its bound: 1% of true neighbours fail a test
@@ -81,8 +83,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     Both take ``vec_id`` and ``embedding``; a query's own ``vec_id`` is never its neighbour. Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the product of the original vectors in
     double precision; equal scores go to the smaller id. Fewer than ``k`` vectors give all of them.
-    Null and zero vectors, those with null or non-finite components or of another length than
-    most, and rows with a null id take no part. Repeated rows are candidates of their own; a query
+    Null and zero vectors, those with null or non-finite components and rows with a null id take no
+    part. Vectors of different lengths are not compared; each length of a query is searched by itself. Repeated rows are candidates of their own; a query
     id given twice is searched once. Other columns are ignored.
 
     Of equal vectors only the ``k + 1`` smallest ids can be among a query's neighbours, so no more
@@ -92,18 +94,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     ensure_checkpoint_dir(vectors.sparkSession)
     columns = [F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<float>").alias("embedding")]
     vectors, queries = (t.select(*columns).where(V.usable() & F.col("id").isNotNull()) for t in (vectors, queries))
-    size = V.common_size(vectors)
+    sizes = V.sizes(queries)
+    found = [_nearest_of_size(vectors, queries, size, k) for size in sizes]
+    return reduce(DataFrame.unionByName, found) if found else vectors.sparkSession.createDataFrame([], SCHEMA)
+
+
+def _nearest_of_size(vectors: DataFrame, queries: DataFrame, size: int, k: int) -> DataFrame:
+    """The search among usable vectors of one length."""
     vectors, queries = (t.where(F.size("embedding") == size) for t in (vectors, queries))
-    copies = Window.partitionBy("embedding").orderBy("id")
-    held = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    # Repeated rows of one id, such as the query's own, take no other id's place.
+    ids, copies = Window.partitionBy("embedding").orderBy("id"), Window.partitionBy("embedding", "id").orderBy("id")
+    held = vectors.withColumns({"nth": F.dense_rank().over(ids), "copy": F.row_number().over(copies)}).where((F.col("nth") <= k + 1) & (F.col("copy") <= k))
     both = held.select("id", "embedding", F.lit(True).alias("held")).unionByName(
         queries.dropDuplicates(["id"]).select("id", "embedding", F.lit(False).alias("held"))
     )
     both = both.withColumn("asks", ~F.col("held")).checkpoint()
     total = both.where("held").count()
-    schema = "query_id long, rank int, vec_id long, score double"
     if not total:
-        return vectors.sparkSession.createDataFrame([], schema)
+        return vectors.sparkSession.createDataFrame([], SCHEMA)
 
     turn = rotation(size)
     seen = V.sample(both.where("held"), total) @ turn

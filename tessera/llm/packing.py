@@ -107,6 +107,6 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, cost: Call
         )
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, first_word long, n_words long, text string")
-    group = F.pmod(F.xxhash64("doc_id", "first_word"), F.lit(groups))
+    group = F.pmod(F.xxhash64("doc_id", "first_word", "text"), F.lit(groups))
     schema = "sequence_id long, length int, n_words int, doc_ids array<long>, first_words array<long>, text string"
     return pieces.withColumn("group", group).groupBy("group").applyInArrow(pack, schema)

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters whose classes no Unicode version disputes; other texts are encoded whole.
+# Characters whose classes no Unicode version disputes; words with others are left to the library.
 SETTLED = regex.compile(r"[\t\n\r -~¡-ɏ]*")
+# A blank between two such characters always begins a piece, so a text can be counted in parts cut there.
+WORD_BEGINS = regex.compile(r"(?<=[!-~¡-ɏ])(?= [!-~¡-ɏ])")
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
 
@@ -62,16 +64,20 @@ class TokenCounter:
                 self.merged[piece] = found
         return found
 
+    def _settled(self, text: str) -> int:
+        pieces = SPLIT.findall(text)
+        rest = [piece for piece in pieces if piece not in self.whole]
+        return len(pieces) - len(rest) + sum(map(self._rest, rest))
+
     def count(self, text: str) -> int:
-        if not SETTLED.fullmatch(text):
-            return self._encoded(text)
-        total = 0
         parts = self.special.split(text) if self.special else [text]
+        total = len(parts) - 1  # each special string between two parts is one token
         for part in parts:
-            pieces = SPLIT.findall(part)
-            rest = [piece for piece in pieces if piece not in self.whole]
-            total += len(pieces) - len(rest) + sum(map(self._rest, rest))
-        return total + len(parts) - 1  # each special string between two parts is one token
+            if SETTLED.fullmatch(part):
+                total += self._settled(part)
+            else:
+                total += sum(self._settled(word) if SETTLED.fullmatch(word) else self._rest(word) for word in WORD_BEGINS.split(part))
+        return total
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:

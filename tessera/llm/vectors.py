@@ -30,10 +30,9 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def common_size(vectors: DataFrame) -> int:
-    """The length most vectors have, the smaller on a tie; 0 if there are none."""
-    row = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return row["size"] if row else 0
+def sizes(vectors: DataFrame) -> list[int]:
+    """The different lengths of the vectors."""
+    return sorted(row["size"] for row in vectors.select(F.size("embedding").alias("size")).distinct().collect())
 
 
 def sample(vectors: DataFrame, total: int, rows: int = SAMPLE_ROWS) -> np.ndarray:

@@ -287,3 +287,32 @@ def test_repeated_texts_do_not_swell_the_language_sample(spark):
     table = language.sample_labelled(texts.unionByName(copies), rows_per_language=300)
     found = table.column("text").to_pylist()
     assert 200 < len(found) == len(set(found)) < 400
+
+
+def test_languages_of_long_texts_add_up_over_their_pieces(spark):
+    rng = random.Random(21)
+    words = {"aa": ["the", "house", "with", "water"], "bb": ["das", "haus", "mit", "wasser"]}
+    labelled = [(" ".join(rng.choices(own, k=30)), lang) for lang, own in words.items() for _ in range(60)]
+    model = language.train(spark.createDataFrame(labelled, "text string, lang string"))
+    short = " ".join(["das haus"] * 60 + ["the house"] * 20)
+    texts = [short, " ".join([short] * 1500), "x", " \n"]  # the second is cut into pieces
+    found = {r.doc_id: r for r in language.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
+    assert found[0].lang_pred == found[1].lang_pred == "bb" and found[0].score == pytest.approx(found[1].score, abs=1e-3)
+    assert found[2].lang_pred in words and found[3].lang_pred == language.UNKNOWN
+
+
+def test_words_with_unusual_characters_are_counted_as_the_library_counts_them(spark):
+    rng = random.Random(22)
+    odd = ["the", " house", " ", "  ", "\n", "“quoted”", "it’s", " — ", "дом", "漢字", "\u2003", "\x85", "\xa0", "é", "e\u0301", "12", " 3", "<|endoftext|>", "!", "👍🏽"]
+    texts = ["".join(rng.choices(odd, k=rng.randint(1, 30))) for _ in range(3000)]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    found = tokens.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_pieces_without_id_fill_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 20_000)
+    docs = spark.createDataFrame([(None, f"text number {i} " * 20) for i in range(500)], "doc_id long, text string")
+    groups = packing.pack_documents(docs).selectExpr("sequence_id >> 32 as g").distinct().count()
+    assert groups == docs.selectExpr("sum(octet_length(text))").first()[0] // 20_000 + 1

@@ -87,6 +87,22 @@ def test_few_or_no_vectors(spark):
     assert nearest.nearest_vectors(none, none).count() == near_vectors.near_duplicate_vectors(none).count() == 0
 
 
+def test_each_length_is_compared_by_itself(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [0.0, 1.0, 0.0])]
+    mixed = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    groups = near_vectors.near_duplicate_vectors(mixed).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in groups) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5)]
+    found = nearest.nearest_vectors(mixed, mixed.where("vec_id in (1, 3)"), k=5).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == [(1, 1, 2), (3, 1, 4), (3, 2, 5)]
+
+
+def test_copies_of_the_query_take_no_place(spark):
+    rows = [(1, [1.0, 0.0])] * 9 + [(i, [1.0, 0.0]) for i in (2, 3, 4)] + [(5, [0.1, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest.nearest_vectors(table, table.where("vec_id = 1"), k=3).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 2), (2, 3), (3, 4)]
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(200, 240)]
