@@ -24,7 +24,7 @@ DIMENSIONS = 16
 ROUNDS = 6
 ROWS_PER_LANGUAGE = 1_000
 LONGEST_SAMPLE = 100_000  # characters; longer texts teach the model nothing, so that the sample stays small
-PIECE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 17
 UNKNOWN = "und"
 _BYTES = np.arange(256, dtype=np.uint64)
 _BYTES[65:91] += 32  # A-Z as a-z
@@ -146,7 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) ->
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for part in chunks(batch, size=1 << 20):
+            for part in chunks(batch, size=1 << 19):
                 letters = part.column("has_letter__").to_numpy(zero_copy_only=False)
                 rest = part.select([n for n in part.schema.names if n != "has_letter__"])
                 best, score = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows)

@@ -22,7 +22,7 @@ SKETCH_ROWS = 2
 SEGMENT_BYTES = 1 << 20
 MAX_SKETCH_BITS = 29  # 64 MB, the most that is broadcast
 BYTES_PER_SKETCH = 2 << 30  # text that one task sketches at most
-PIECE_BYTES = 1 << 19  # text whose windows are hashed at once
+PIECE_BYTES = 1 << 18  # text whose windows are hashed at once
 
 
 def _overlapping(text: pa.Scalar, window: int) -> Iterator[list[bytes]]:
