@@ -6,8 +6,6 @@ came after the outcome. Here every label sees only what had been observed by the
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +74,10 @@ def monthly_backtest(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     )
     examples = spark.read.parquet(write_parquet(examples, work_dir(spark, "backtest_examples")))
     months = [row.month for row in examples.select("month").distinct().orderBy("month").collect()]
-    parts = [
-        purchase_probability(train_purchase_classifier(examples.where(F.col("month") < month)), examples.where(F.col("month") == month))
-        for month in months[1:]
-    ]
-    columns = [c.split()[0] for c in BACKTEST_COLUMNS.split(", ")]
-    return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts]) if parts else spark.createDataFrame([], BACKTEST_COLUMNS)
+    output, columns = work_dir(spark, "backtest"), [c.split()[0] for c in BACKTEST_COLUMNS.split(", ")]
+    for month in months[1:]:
+        model = train_purchase_classifier(examples.where(F.col("month") < month))
+        predicted = purchase_probability(model, examples.where(F.col("month") == month))
+        write_parquet(predicted.select(*columns), f"{output}/{month}")
+    predictions = spark.read.schema(BACKTEST_COLUMNS)
+    return predictions.parquet(*[f"{output}/{month}" for month in months[1:]]) if months[1:] else spark.createDataFrame([], BACKTEST_COLUMNS)
