@@ -41,6 +41,13 @@ class Source:
         reader = reader.schema(self.stored_schema(schema))
         return self._declared(reader.load(self.path) if self.path else reader.load())
 
+    def read_stored(self, spark: SparkSession) -> DataFrame:
+        """Batch read of every stored field, declared or not, for jobs that write the collection anew.
+
+        Mapped fields come under their declared names."""
+        reader = spark.read.format(self.format).options(**dict(self.options))
+        return self._declared(reader.load(self.path) if self.path else reader.load())
+
     def stored_schema(self, schema: T.StructType) -> T.StructType:
         """The declared schema under the stored names."""
         return T.StructType([T.StructField(self.fields.get(f.name, f.name), f.dataType, f.nullable) for f in schema])
