@@ -1,19 +1,20 @@
 """Mixing of sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in shuffled order. A document's virtual finish time is the
-number of words its source has sent when it ends, divided by the source's target. Sorted by that
-time, the sources advance side by side in the wanted proportions, and at time 1 each has sent its
-target, so cutting there spends the whole budget.
+number of words its source has sent when it ends, divided by the source's target. All documents,
+once for every time their source may be sent, are sorted by that time, so that the sources advance side by
+side in the wanted proportions, and the order is cut where the budget is spent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import WORD_PATTERN
+from tessera.operators.ordered import in_ranges, running, stored
 from tessera.session import ensure_checkpoint_dir
 
 BLOCK_BITS = 12  # a source's shuffled queue is summed in 4,096 blocks, so no task holds a whole source
@@ -55,9 +56,9 @@ def mix_sources(
     Returns one row per input row in order of virtual finish time: ``doc_id``, ``source``, ``size``
     (words of the text; a null text has 0), ``source_size``, ``target``, ``finish`` (of the document's
     first turn; null for an empty source) and ``taken``, the words the mix takes, repeats counted. A source whose
-    target exceeds its size starts over, at most ``most_laps`` times in all. The document being sent
-    at the cut counts with the words sent by then, so a source's taken words equal its target but
-    for rounding. A null source is a source of its own. Rows that repeat an id are scheduled one
+    target exceeds its size starts over, at most ``most_laps`` times in all. A document during
+    which its source reaches the target is sent in two parts that end at different times, so a source's taken words
+    equal its target but for rounding. A null source is a source of its own. Rows that repeat an id are scheduled one
     after another; other columns are ignored. Equal input and seed give equal results.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -76,15 +77,28 @@ def mix_sources(
     within = Window.partitionBy("source", "block").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     queue = queue.withColumn("sent", F.sum("size").over(within))
     queue = queue.join(blocks, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-    end = F.col("before_block") + F.col("sent")
-
-    def sent_by_the_cut(lap: int) -> Column:
-        start = end - F.col("size") + F.lit(lap) * F.col("source_size")
-        return F.greatest(F.lit(0).cast("long"), F.least("size", F.round("target").cast("long") - start))
-
-    taken = sum((sent_by_the_cut(lap) for lap in range(1, most_laps)), sent_by_the_cut(0))
-    finish = F.try_divide(end, F.col("target"))
-    return queue.select("doc_id", "source", "size", "source_size", "target", finish.alias("finish"), taken.alias("taken")).orderBy("finish")
+    queue = queue.withColumn("end", F.col("before_block") + F.col("sent"))
+    queue = stored(queue.select("doc_id", "source", "size", "source_size", "target", "end"), "queues")
+
+    goal = F.round("target").cast("long")
+    turns = queue.where((F.col("size") > 0) & (goal > 0)).select("*", F.explode(F.sequence(F.lit(0), F.lit(most_laps - 1))).alias("lap"))
+    stop = F.col("end") + F.col("lap") * F.col("source_size")
+    start = stop - F.col("size")
+    reached = F.least(stop, F.greatest(start, goal))
+    parts = F.array(F.struct(reached.alias("sent"), (reached - start).alias("words")), F.struct(stop.alias("sent"), (stop - reached).alias("words")))
+    parts = turns.select("source", "end", goal.alias("goal"), F.explode(parts).alias("part")).where("part.words > 0")
+    parts = parts.select("source", "end", "part.*", (F.col("part.sent") / F.col("goal")).alias("finish"))
+    in_time = [F.col("finish").asc(), F.col("source").asc(), F.col("sent").asc()]
+    schedule = running(in_ranges(parts, [], in_time), [], in_time, own=False, before=("sum", F.col("words")))
+
+    budget = targets.agg(F.sum(goal)).first()[0] or 0
+    within_budget = schedule.where(F.col("before") < budget).groupBy(F.col("source").alias("s"), F.col("end").alias("e"))
+    taken = within_budget.agg(F.sum(F.least("words", F.lit(budget) - F.col("before"))).alias("taken"))
+    # Documents with words are told apart by where they end in their source's queue.
+    same = F.col("source").eqNullSafe(F.col("s")) & (F.col("end") == F.col("e")) & (F.col("size") > 0)
+    mix = queue.join(taken, same, "left").withColumns(
+        {"taken": F.coalesce("taken", F.lit(0).cast("long")), "finish": F.try_divide("end", "target")})
+    return mix.select("doc_id", "source", "size", "source_size", "target", "finish", "taken").orderBy("finish")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], budget_share: float = 1.0, most_laps: int = 1, seed: int = 1) -> DataFrame:

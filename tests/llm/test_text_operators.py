@@ -7,6 +7,7 @@ columns whose names clash with those the operators add.
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -316,3 +317,17 @@ def test_pieces_without_id_fill_all_groups(spark, monkeypatch):
     docs = spark.createDataFrame([(None, f"text number {i} " * 20) for i in range(500)], "doc_id long, text string")
     groups = packing.pack_documents(docs).selectExpr("sequence_id >> 32 as g").distinct().count()
     assert groups == docs.selectExpr("sum(octet_length(text))").first()[0] // 20_000 + 1
+
+
+def test_the_mix_is_one_order_cut_at_the_budget(docs):
+    """Every turn of every document in one list, sent word by word: what comes before the budget is taken."""
+    found = mixing.mix_sources(docs, (3, 1, 2), budget_share=1.5, most_laps=2).collect()
+    words, taken = [], Counter()
+    for row in (r for r in found if r.size):
+        goal, end = round(row.target), round(row.finish * row.target)
+        for lap in range(2):
+            start = end - row.size + lap * row.source_size
+            words += [((start + n) / goal, (row.source, end)) for n in range(1, row.size + 1)]
+    budget = sum({r.source: round(r.target) for r in found}.values())
+    taken.update(document for _, document in sorted(words, key=lambda w: w[0])[:budget])
+    assert taken == {(r.source, round(r.finish * r.target)): r.taken for r in found if r.taken}
