@@ -15,6 +15,8 @@ from tessera.sources.schemas import INFERENCE
 # The model score offers are ranked by, and how many each customer gets.
 OFFER_SCORE_ID = 210
 OFFERS = 5
+# Customers with more different purchases have these paired in blocks of about this many, each pair of blocks by itself.
+BLOCK_PRODUCTS = 1_000
 
 
 def purchases(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
@@ -24,10 +26,15 @@ def purchases(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """For every two products with a common buyer: how many customers bought both and each, and the
-    share of both among the buyers of either."""
+    share of both among the buyers of either. The pairs of a very busy customer arise in many tasks."""
     bought = purchases(spark, tables)
-    other = bought.withColumnRenamed("product_id", "other_product_id")
-    together = bought.join(other, "customer_id").where("product_id < other_product_id")
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_PRODUCTS).alias("blocks")
+    busy = bought.groupBy("customer_id").agg(blocks).where("blocks > 1")
+    placed = bought.join(busy, "customer_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    own, every = F.pmod(F.xxhash64("product_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    one = placed.select("customer_id", "product_id", own.alias("block"), every.alias("other_block"))
+    other = placed.select("customer_id", F.col("product_id").alias("other_product_id"), every.alias("block"), own.alias("other_block"))
+    together = one.join(other, ["customer_id", "block", "other_block"]).where("product_id < other_product_id")
     together = together.groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("customers"))
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_buyers"))
     counted = together.join(buyers, "product_id").join(

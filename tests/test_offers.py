@@ -33,6 +33,17 @@ def test_products_bought_together(spark, folder):
     assert rows == [("10", "11", 2, 3, 2, 2 / 3), ("10", "9", 1, 3, 1, 1 / 3)]
 
 
+def test_busy_customers_are_paired_in_blocks(spark, monkeypatch):
+    bought = [("busy", str(p)) for p in range(40)] + [("calm", str(p)) for p in range(3)] + [(None, "1"), (None, "2"), ("odd", None)]
+    ends = [(c and f"retail_customer/{c}", p and f"retail_product/{p}") for c, p in bought]
+    folder = write_tables(spark, [], [], [], edges=[(f"{i}", f"e/{i}", *both, "r", "purchased", None) for i, both in enumerate(ends)])
+    monkeypatch.setattr(offers, "BLOCK_PRODUCTS", 7)
+    rows = offers.products_bought_together(spark, folder).collect()
+    counted = {(r.product_id, r.other_product_id): r.customers for r in rows}
+    assert len(rows) == len(counted) == 40 * 39 / 2
+    assert {pair for pair, n in counted.items() if n == 2} == {("0", "1"), ("0", "2"), ("1", "2")}
+
+
 def test_offers_are_the_best_scored_products_not_bought(spark, folder):
     rows = sorted(tuple(r) for r in offers.unbought_product_offers(spark, folder).collect())
     assert rows == [
