@@ -58,6 +58,13 @@ def train_purchase_classifier(examples: DataFrame) -> PipelineModel:
     return pipeline.fit(rows.withColumn("_label", F.col("label").cast("double")))
 
 
+def saved_classifier(model: PipelineModel, path: str) -> PipelineModel:
+    """The model, saved at ``path`` and loaded. A fresh model carries its training summary and with it the
+    session, which cannot be sent to tasks once rows were observed in it; a loaded one has neither."""
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def purchase_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with ``probability``, the model's probability of a purchase."""
     prepared, _ = feature_inputs(rows)

@@ -13,7 +13,7 @@ from tessera.functions.picks import latest_key, unpack_value
 from tessera.functions.times import utc_day
 from tessera.operators.cells import PAIR_KEYS
 from tessera.operators.entities import attach_entities
-from tessera.operators.models import purchase_probability, train_purchase_classifier
+from tessera.operators.models import purchase_probability, saved_classifier, train_purchase_classifier
 from tessera.operators.ordered import in_ranges, running
 from tessera.operators.pivot import listed_columns
 from tessera.plans.matrix import signal_records
@@ -77,6 +77,7 @@ def monthly_backtest(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     output, columns = work_dir(spark, "backtest"), [c.split()[0] for c in BACKTEST_COLUMNS.split(", ")]
     for month in months[1:]:
         model = train_purchase_classifier(examples.where(F.col("month") < month))
+        model = saved_classifier(model, work_dir(spark, "backtest_model"))
         predicted = purchase_probability(model, examples.where(F.col("month") == month))
         write_parquet(predicted.select(*columns), f"{output}/{month}")
     predictions = spark.read.schema(BACKTEST_COLUMNS)

@@ -18,6 +18,7 @@ from tessera.operators.models import (
     purchase_examples,
     purchase_probability,
     recommend_unseen,
+    saved_classifier,
     train_purchase_classifier as fit_classifier,
 )
 from tessera.plans.matrix import signal_records
@@ -31,9 +32,7 @@ from tessera.sources.schemas import FEATURE
 def _fit_and_save(spark: SparkSession, matrix: DataFrame) -> tuple[PipelineModel, DataFrame]:
     examples = purchase_examples(matrix)
     model = fit_classifier(examples.where(~is_held_out()))
-    path = work_dir(spark, "purchase_classifier")
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path), examples
+    return saved_classifier(model, work_dir(spark, "purchase_classifier")), examples
 
 
 def train_purchase_classifier(spark: SparkSession, tables: SourceSet | str) -> DataFrame:

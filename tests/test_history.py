@@ -6,6 +6,7 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from datasets import tables
@@ -59,3 +60,10 @@ def test_later_labels_change_no_prediction(spark, predicted):
     labels.withColumn("label_value", turned).write.parquet(os.path.join(folder, "label_signals.parquet"))
     april = lambda rows: {(r.label_doc_id, r.customer_id, r.product_id): r.probability for r in rows if r.month.month == 4}
     assert april(history.monthly_backtest(spark, folder).collect()) == pytest.approx(april(predicted), abs=1e-6)
+
+
+def test_backtest_in_a_session_that_observed_rows(spark):
+    seen = Observation("backtest_rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    assert history.monthly_backtest(spark, tables("sf0.001")).count() == 93
