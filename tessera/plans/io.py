@@ -84,14 +84,21 @@ def write_modes(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     return spark.createDataFrame(steps, "step int, mode string, row_count bigint, failed boolean")
 
 
+def _digest(rows: DataFrame) -> tuple:
+    """The row count and the sums of two hashes of every row with its nulls. Equal multisets have equal
+    digests in any order; others differ but for a chance of about 1 in 2**128. No rows are shuffled."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rows.columns])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *rows.columns).cast("decimal(20,0)") for seed in (1, 2)]
+    return tuple(rows.agg(F.count(F.lit(1)), *[F.sum(h) for h in hashes]).first())
+
+
 def write_compressed(spark: SparkSession, tables: SourceSet | str) -> DataFrame:
     """Write every feature row as Parquet under each codec, read it back, and check that the
     rows read back equal the input as a multiset (nulls and repeats included)."""
     features = SourceSet.coerce(tables).features.read(spark, FEATURE.schema(metadata=True))
-    results = []
+    results, written = [], _digest(features)
     for codec in PARQUET_CODECS:
         path = write_parquet(features, work_dir(spark, f"features_{codec}"), compression=codec)
-        back = spark.read.schema(features.schema).parquet(path)
-        same = back.exceptAll(features).isEmpty() and features.exceptAll(back).isEmpty()
-        results.append((codec, back.count(), same))
+        back = _digest(spark.read.schema(features.schema).parquet(path))
+        results.append((codec, back[0], back == written))
     return spark.createDataFrame(results, "codec string, row_count bigint, same boolean")

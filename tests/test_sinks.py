@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from tessera.plans.io import _digest
 from tessera.sinks.files import read_csv_text, write_csv, write_parquet
 
 
@@ -32,3 +33,12 @@ def test_save_modes(spark):
     assert spark.read.parquet(path).count() == 2
     with pytest.raises(ValueError):
         write_parquet(df, path, mode="sideways")
+
+
+def test_digest_tells_row_multisets_apart(spark):
+    digest = lambda rows: _digest(spark.createDataFrame(rows, "a int, b int"))
+    rows = [(1, None), (2, 3), (2, 3), (None, None)]
+    assert digest(rows) == digest(rows[::-1])
+    assert digest(rows)[0] == 4 and digest([]) == digest([])
+    for other in (rows[1:], rows + rows[:1], [(None, 1), *rows[1:]], [(1, None), (2, 3), (1, None), (None, None)], [(1, 0), *rows[1:]]):
+        assert digest(other) != digest(rows)
