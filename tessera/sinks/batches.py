@@ -37,12 +37,20 @@ class BatchTable:
         return max([*self._committed(self.path), *self._committed(self._compacted)], default=-1)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Write a batch. The same number again replaces that batch, as a retried micro-batch must."""
+        """Write a batch. The same number again replaces that batch, as a retried micro-batch must.
+        Rows of a subfolder are brought together first, else every task would write a file to each."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
         writer = rows.write.mode("overwrite")
         (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(f"{self.path}/batch={batch}")
 
     def append_unseen(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
-        """Append the rows whose ``keys`` no other batch holds, looking only in the partitions the rows fall in."""
+        """Append the rows whose ``keys`` no other batch holds, looking only in the partitions the rows fall in.
+
+        Unless this is the first batch, ``rows`` are read once per partition column and once more, so persist them."""
+        if not {*self._committed(self.path), *self._committed(self._compacted)} - {batch}:
+            self.append(rows, batch)
+            return self.read(only=[batch])
         seen = self.read(leave_out=batch)
         for column in self.partition_by:
             seen = seen.where(F.col(column).isin([r[0] for r in rows.select(column).distinct().collect()]))

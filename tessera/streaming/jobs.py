@@ -57,9 +57,16 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def _start(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int], None]) -> None:
+def _start(
+    stream: DataFrame,
+    paths: StreamPaths,
+    handle: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> None:
+    """Run ``handle`` on every micro-batch, as ``prepare`` returns it; that is computed once."""
+
     def handle_once(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # every job uses its batch several times
+        batch = prepare(batch).persist()  # every job uses its batch several times
         try:
             handle(batch, batch_id)
         finally:
@@ -96,14 +103,16 @@ def ingest_signals(
     clean = clean_documents(spark, paths)
     quarantine = BatchTable(spark, paths.table("quarantine"), f"{DOCUMENT_COLUMNS}, reason string, day string", ["day"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def check(batch: DataFrame) -> DataFrame:
         docs = _with_day(batch.dropDuplicates(DOCUMENT_KEYS))
         checked = flag_known(docs, customers, products).withColumn("reason", failed_check())
-        checked = checked.select(*STREAM_COLUMNS, "reason", "day")
+        return checked.select(*STREAM_COLUMNS, "reason", "day")
+
+    def handle(checked: DataFrame, batch_id: int) -> None:
         clean.append_unseen(checked.where(F.col("reason") == "ok").drop("reason"), batch_id, DOCUMENT_KEYS)
         quarantine.append_unseen(checked.where(F.col("reason") != "ok"), batch_id, DOCUMENT_KEYS)
 
-    _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
+    _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle, check)
 
 
 # --- current value of every cell -----------------------------------------------------------
@@ -219,12 +228,14 @@ def count_daily_documents(
     documents = BatchTable(spark, paths.table("daily_documents"), "kind string, doc_id string, day string", ["day"])
     counts = _daily_counts(spark, paths)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = _with_day(batch.where(F.col("ts").isNotNull())).select("kind", "doc_id", "day").distinct()
+    def distinct(batch: DataFrame) -> DataFrame:
+        return _with_day(batch.where(F.col("ts").isNotNull())).select("kind", "doc_id", "day").distinct()
+
+    def handle(docs: DataFrame, batch_id: int) -> None:
         added = documents.append_unseen(docs, batch_id, DOCUMENT_KEYS)
         counts.append(added.groupBy("kind", "day").agg(F.count(F.lit(1)).alias("documents")), batch_id)
 
-    _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle)
+    _start(signal_stream(spark, tables, max_files_per_trigger=max_files), paths, handle, distinct)
 
 
 def watermarked_daily_counts(
@@ -309,8 +320,10 @@ def join_inferences_to_labels(
         after = (F.col("label_ts") >= F.col("inference_ts")) & (F.col("label_ts") <= F.col("inference_ts") + horizon)
         return inferences.join(labels, pair).where(after)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = _with_day(batch.where(complete & wanted).dropDuplicates(DOCUMENT_KEYS)).select(*STREAM_COLUMNS, "day")
+    def distinct(batch: DataFrame) -> DataFrame:
+        return _with_day(batch.where(complete & wanted).dropDuplicates(DOCUMENT_KEYS)).select(*STREAM_COLUMNS, "day")
+
+    def handle(docs: DataFrame, batch_id: int) -> None:
         new = documents.append_unseen(docs, batch_id, DOCUMENT_KEYS)
         days = [utc_day(F.min("ts") - horizon).cast("string"), utc_day(F.max("ts") + horizon).cast("string")]
         first, last = new.agg(*days).first()
@@ -318,7 +331,7 @@ def join_inferences_to_labels(
         found = match(new, new.unionByName(stored)).unionByName(match(stored, new))
         matches.append(found.select(*matches.read().drop("batch").columns), batch_id)
 
-    _start(signal_stream(spark, tables, [INFERENCE, LABEL], max_files), paths, handle)
+    _start(signal_stream(spark, tables, [INFERENCE, LABEL], max_files), paths, handle, distinct)
 
 
 # --- scored pairs without a label ----------------------------------------------------------

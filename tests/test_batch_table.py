@@ -48,6 +48,20 @@ def test_an_unfinished_batch_is_not_read(spark):
     assert sorted((r.k, r.v) for r in added.collect()) == [(2, "a"), (2, "b")]
 
 
+def test_a_first_batch_is_computed_once_and_written_in_few_files(spark):
+    table, computed = new_table(spark, partition_by=["v"]), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 120, 1, 6).selectExpr("int(id) AS k", "string(id % 3) AS v").mapInArrow(count, SCHEMA)
+    assert table.append_unseen(rows, 0, ["k"]).count() == 120
+    assert computed.value == 120
+    assert len(glob.glob(f"{table.path}/batch=0/v=*/*.parquet")) == 3
+
+
 @pytest.mark.parametrize("stop_at", ["cells", "rows"])
 def test_a_merge_stopped_midway_changes_nothing_and_can_be_repeated(spark, monkeypatch, stop_at):
     folder, root = tables("sf0.001"), tempfile.mkdtemp()

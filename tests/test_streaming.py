@@ -90,6 +90,19 @@ def test_restart_continues_without_loss_or_double_counting(spark, arriving):
     assert_same_rows([tuple(r) for r in again.read().collect()], matrix_rows)
 
 
+def test_every_document_is_checked_once(spark, monkeypatch):
+    checked, failed_check = spark.sparkContext.accumulator(0), jobs.failed_check
+
+    def count(reason):
+        checked.add(1)
+        return reason
+
+    monkeypatch.setattr(jobs, "failed_check", lambda: F.udf(count)(failed_check()))
+    root = tempfile.mkdtemp(prefix="tessera-streams-")
+    jobs.ingest_signals(spark, tables("odd"), jobs.StreamPaths(root))
+    assert checked.value == sum(spark.read.parquet(f"{root}/{name}").count() for name in ("clean", "quarantine"))
+
+
 def test_inference_label_join_survives_a_stop(spark, arriving):
     import duckdb
 
