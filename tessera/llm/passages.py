@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import chunks, cut_text, mix, split_words, window_hashes
@@ -23,6 +24,23 @@ SEGMENT_BYTES = 1 << 20
 MAX_SKETCH_BITS = 29  # 64 MB, the most that is broadcast
 BYTES_PER_SKETCH = 2 << 30  # text that one task sketches at most
 PIECE_BYTES = 1 << 18  # text whose windows are hashed at once
+BATCH_BYTES = 4 << 20  # text sent to a Python worker at once while sketching
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside send texts to Python in batches of about ``BATCH_BYTES``. Spark counts rows only by default,
+    and both the executor and the worker hold a batch whole, beside the worker's sketch."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def _overlapping(text: pa.Scalar, window: int) -> Iterator[list[bytes]]:
@@ -111,8 +129,9 @@ def repeated_window_sketch(docs: DataFrame, window: int, bits: int, text_bytes:
     parts = docs.select("text").coalesce(tasks)
     parts = parts.mapInArrow(sketch, "segment int, once binary, twice binary")
     bitmap = np.zeros(size, np.uint8)
-    for row in parts.repartition("segment").mapInArrow(merge, "segment int, cells binary").toLocalIterator():
-        bitmap[row.segment * step : (row.segment + 1) * step] = np.frombuffer(zlib.decompress(row.cells), np.uint8)
+    with _small_batches(docs.sparkSession):
+        for row in parts.repartition("segment").mapInArrow(merge, "segment int, cells binary").toLocalIterator():
+            bitmap[row.segment * step : (row.segment + 1) * step] = np.frombuffer(zlib.decompress(row.cells), np.uint8)
     return bitmap
 
 

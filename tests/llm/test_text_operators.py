@@ -87,6 +87,21 @@ def test_long_texts_are_judged_whole(spark):
     assert {r.doc_id: (r.kept_text, r.n_words, r.n_removed) for r in found.collect()} == expected_kept(rows, 13)
 
 
+def test_passages_are_sketched_from_small_batches(spark, monkeypatch):
+    windows, most = passages._windows, 2 * passages.BATCH_BYTES
+
+    def checked(batch, window):
+        assert batch.nbytes < most
+        yield from windows(batch, window)
+
+    monkeypatch.setattr(passages, "_windows", checked)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 2000) AS text")
+    assert passages.repeated_window_sketch(docs, 13, 16, 20_000_000).any()
+    assert spark.conf.get(setting, None) == before
+
+
 def expected_print(text, size):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k : k + size]) for k in range(max(1, len(words) - size + 1))] if words else []
