@@ -62,6 +62,22 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows)[order], np.searchsorted(place[order], bounds)
 
 
+def _subwords_of_each(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """Table rows of the subwords of each text.
+
+    All lie in one array of the narrowest type, which the system takes back whole once training ends;
+    the memory of many arrays of their own would stay with the process.
+    """
+    room = sum(len(SUBWORD_BYTES) * (text.as_buffer().size + 2) for text in texts)
+    held, parts, end = np.empty(room, np.min_scalar_type((1 << BUCKET_BITS) - 1)), [], 0
+    for i in range(len(texts)):
+        rows, _ = subwords(texts.slice(i, 1).combine_chunks())
+        start, end = end, end + len(rows)
+        held[start:end] = rows
+        parts.append(held[start:end])
+    return parts
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return scores / scores.sum(axis=-1, keepdims=True)
@@ -92,7 +108,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed:
     table = sample_labelled(labelled, rows_per_language)
     languages = sorted(set(table.column("lang").to_pylist()))
     target = np.searchsorted(languages, table.column("lang").to_pylist()) if languages else np.empty(0, np.int64)
-    texts = [subwords(table.column("text").slice(i, 1).combine_chunks())[0] for i in range(len(table))]
+    texts = _subwords_of_each(table.column("text"))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     softmax, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
@@ -110,7 +126,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, seed:
             rows = texts[i] if rng.random() < 0.5 or not len(texts[i]) else stretch(texts[i])
             if not len(rows):
                 continue
-            rows, times = np.unique(rows, return_counts=True)
+            rows, times = np.unique(rows.astype(np.int32), return_counts=True)  # sorts faster than 16 bits
             share = (times / times.sum()).astype(np.float32)
             middle = share @ vectors[rows]
             error = _softmax(middle @ softmax + bias)

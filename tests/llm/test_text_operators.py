@@ -7,6 +7,7 @@ columns whose names clash with those the operators add.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -305,6 +306,17 @@ def test_repeated_texts_do_not_swell_the_language_sample(spark):
     assert 200 < len(found) == len(set(found)) < 400
 
 
+def test_language_training_holds_two_bytes_for_each_subword(spark):
+    texts = [("".join(chr(97 + (i * j) % 26) for j in range(90_000)), "ab"[i % 2]) for i in range(40)]
+    labelled = spark.createDataFrame(texts, "text string, lang string").localCheckpoint()
+    tracemalloc.start()
+    language.train(labelled)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    subwords = 40 * 3 * 90_000
+    assert peak < 2 * subwords + 18_000_000  # beside the subwords: the texts, the model and one text's work
+
+
 def test_languages_of_long_texts_add_up_over_their_pieces(spark):
     rng = random.Random(21)
     words = {"aa": ["the", "house", "with", "water"], "bb": ["das", "haus", "mit", "wasser"]}
