@@ -7,5 +7,6 @@
 * ``joins`` - pair-keyed joins of every type and the pair grid.
 * ``quality`` - validation checks, entity problems and orphans.
 * ``sketches`` - approximate distinct counts that stay within their bound for every group.
+* ``best_scored`` - the best-scored products of each customer, without scoring every pair.
 * ``models`` - the purchase classifier and implicit-feedback recommendations.
 """

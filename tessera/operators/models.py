@@ -9,8 +9,6 @@ from implicit-feedback ALS over the customer-product signal matrix.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import entity_number
+from tessera.operators.best_scored import best_scored
 from tessera.sources.schemas import FEATURE
 
 # Examples whose customer number is divisible by this are held out of training.
@@ -95,19 +94,12 @@ def fit_recommender(ratings: DataFrame, rank: int = 16, iterations: int = 20, ch
 def candidates(model, ratings: DataFrame, count: int = 10) -> DataFrame:
     """Enough top products of each customer that ``count`` remain once the seen ones are removed.
 
-    Customers are taken in bands by how many products they have seen, each band twice as wide as the
-    one before, so a very busy customer does not make all others' lists longer.
+    How many depends on the products that this customer has seen, rounded up to a power of two so that
+    customers fall into few groups. A very busy customer does not make all others' lists longer.
     """
-    band = F.ceil(F.log2(F.count(F.lit(1)))).cast("int")
-    banded = ratings.groupBy("customer_id").agg(band.alias("band"))
-    parts = [
-        model.recommendForUserSubset(banded.where(F.col("band") == row.band), count + 2**row.band)
-        for row in banded.select("band").distinct().orderBy("band").collect()
-    ]
-    lists = reduce(DataFrame.unionByName, parts) if parts else model.recommendForAllUsers(count)
-    return lists.select("customer_id", F.explode("recommendations").alias("r")).select(
-        "customer_id", F.col("r.product_id").alias("product_id"), F.col("r.rating").alias("score")
-    )
+    seen = F.pow(F.lit(2), F.ceil(F.log2(F.count(F.lit(1)))))
+    wanted = ratings.groupBy(F.col("customer_id").alias("id")).agg((count + seen).cast("int").alias("wanted"))
+    return best_scored(model.userFactors.join(wanted, "id"), model.itemFactors, model.rank)
 
 
 def unseen_top(model, ratings: DataFrame, count: int = 10) -> DataFrame:

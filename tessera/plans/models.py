@@ -1,7 +1,7 @@
 """Model jobs over the training matrix: train and evaluate the purchase classifier, score the
 unlabelled pairs with it, and recommend unseen products per customer.
 
-The matrix is written once and read back, as training passes over it many times."""
+The matrix and the ratings are written once and read back, as training passes over them many times."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from tessera.operators.models import (
     saved_classifier,
     train_purchase_classifier as fit_classifier,
 )
+from tessera.operators.ordered import stored
 from tessera.plans.matrix import signal_records
 from tessera.plans.training import training_matrix
 from tessera.session import work_dir
@@ -66,6 +67,6 @@ def als_product_recommendations(spark: SparkSession, tables: SourceSet | str, co
         F.col("product_number").alias("product_id")
     )
     ratings = ratings.join(customers, "customer_id", "left_semi").join(products, "product_id", "left_semi")
-    recommendations = recommend_unseen(ratings, count=count)
+    recommendations = recommend_unseen(stored(ratings, "ratings"), count=count)
     out = attach_entities(recommendations, read_customers(spark, tables), read_products(spark, tables))
     return out.select("customer_id", "product_id", "product_name", F.col("rank").cast("int"), "score")
